@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audience, billing, cells, games, players, replies, sequence, words
 from ..schemas import LANDED_GAME_COLUMNS
+from ..sinks import export
 from ..sources import count_lines, records, tables
 
 
@@ -249,3 +250,13 @@ def merged_word_ranking(spark, folder):
     valid = count_lines.read_count_lines(tables.word_count_lines(spark, folder))
     totals = valid.groupBy("word").agg(F.sum("n").alias("n"))
     return words.rank_words(totals).select("position", "word", "n")
+
+
+# Exports -------------------------------------------------------------------
+
+def export_game_log_json(spark, folder):
+    return export.game_log_lines(_events(spark, folder))
+
+
+def export_messages_json(spark, folder):
+    return export.message_lines(_messages(spark, folder))
