@@ -135,7 +135,8 @@ def message_rows(checked: DataFrame, need_user: bool) -> tuple[DataFrame, Column
     if need_user:
         valid = valid & _r("user_id").isNotNull()
     rejected = ~_r("parsed") | (record & ~valid)
-    rows = checked.where(valid).select(_r("user_id").alias("user_id"), _r("text").alias("text"))
+    rows = checked.where(valid).select(_r("message_id").alias("message_id"),
+                                       _r("user_id").alias("user_id"), _r("text").alias("text"))
     return rows, valid, rejected
 
 

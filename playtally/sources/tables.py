@@ -18,13 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def flatten_game_actions(raw: DataFrame) -> DataFrame:
+def flatten_game_actions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat typed columns of a wire-shaped game log (``game, user, action, seq``).
 
     Values are copied as they are: not trimmed, recased or range-checked.
-    A null ``action`` or ``location`` gives nulls in its fields.
+    A null ``action`` or ``location`` gives nulls in its fields. Columns
+    named in ``keep`` are carried along unchanged.
     """
     return raw.select(
+        *keep,
         F.col("seq").cast("long").alias("seq"),
         F.col("game").alias("game_id"),
         F.col("user").alias("user_id"),
