@@ -117,6 +117,7 @@ def _check_body(obj, members, required: str):
 def _checker(members, required: str, trailing_comma: bool):
     schema = _check_schema(members, f"has_{required}")
     names = [f.name for f in schema.fields]
+    kinds = {name: kind for name, _, kind in members}
 
     @F.pandas_udf(schema)
     def check(bodies: pd.Series) -> pd.DataFrame:
@@ -129,10 +130,18 @@ def _checker(members, required: str, trailing_comma: bool):
                     text = text[:-1]
             obj = _load_object(text) if text is not None else None
             rows.append(_check_body(obj, members, required))
-        out = pd.DataFrame(rows, columns=names)
-        for name, _, kind in members:
-            if kind != "str":
-                out[name] = out[name].astype("Int64" if kind == "long" else "Int32")
+        columns = {}
+        for name in names:
+            values = [row.get(name) for row in rows]
+            if name == "bad":
+                columns[name] = pd.Series([v or [] for v in values], dtype=object)
+            elif name in kinds and kinds[name] != "str":
+                columns[name] = pd.array(values, dtype="Int64" if kinds[name] == "long" else "Int32")
+            elif name in kinds:
+                columns[name] = pd.Series(values, dtype=object)
+            else:
+                columns[name] = pd.array(values, dtype="boolean")
+        out = pd.DataFrame(columns)
         return out
 
     return check
