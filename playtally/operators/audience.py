@@ -58,8 +58,7 @@ def audience_violations(messages: DataFrame) -> DataFrame:
     status, recipient = F.col("status"), F.col("recipient")
     bad = (((status == "protected") & (recipient == "all"))
            | ((status == "private") & recipient.isin("all", "subscribers")))
-    return distinct_by(messages.where(bad), "message_id").select(
-        "message_id", "user_id", "status", "recipient")
+    return distinct_by(messages.where(bad), "message_id", ["user_id", "status", "recipient"])
 
 
 def audience_mix(messages: DataFrame) -> DataFrame:

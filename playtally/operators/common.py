@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``. Rows sharing the key are identical copies in
-    these logs, so which copy is kept does not matter."""
-    return df.dropDuplicates([key])
+def distinct_by(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per ``key`` with the given ``columns``.
+
+    Rows sharing the key are identical copies in these logs, so de-duplicating
+    the projection on all its columns is the same as keeping one row per key.
+    Projecting first keeps the Parquet scan pruned, and a distinct over plain
+    columns runs as a hash aggregate (partial then final), where
+    ``dropDuplicates`` on one key would need sort-based ``first()`` buffers."""
+    wanted = [key] + [c for c in columns if c != key]
+    return df.select(*wanted).distinct()
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:

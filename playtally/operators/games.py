@@ -15,9 +15,11 @@ WIN, LOSS = "WIN", "LOSS"
 OUTCOME_THRESHOLD = 40
 
 
-def game_rows(events: DataFrame) -> DataFrame:
-    """Rows with a game and an action object, copies (same seq) counted once."""
-    return distinct_by(events.where(F.col("game_id").isNotNull() & F.col("has_action")), "seq")
+def game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a game and an action object, copies (same seq) counted once,
+    projected to ``columns`` (plus ``seq``)."""
+    return distinct_by(events.where(F.col("game_id").isNotNull() & F.col("has_action")), "seq",
+                       columns)
 
 
 def game_states(events: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def game_states(events: DataFrame) -> DataFrame:
     row but starts and ends, last action number, specials used, and whether
     no end has been seen. Late rows after the end still count."""
     t = F.col("action_type")
-    return (game_rows(events).groupBy("game_id", "user_id").agg(
+    rows = game_rows(events, ["game_id", "user_id", "action_type", "points_added", "action_number"])
+    return (rows.groupBy("game_id", "user_id").agg(
         F.sum(F.when(t.isin(START, END), F.lit(0))
               .otherwise(F.coalesce(F.col("points_added"), F.lit(0))).cast("long")).alias("points"),
         F.max("action_number").alias("last_action"),
@@ -40,7 +43,9 @@ def game_summaries(events: DataFrame) -> DataFrame:
     is_end = F.coalesce(t == END, F.lit(False))
     last_end = F.max(F.when(is_end, F.struct(
         F.col("action_number"), F.col("seq"), F.col("points"), F.col("game_status"))))
-    return (game_rows(events).groupBy("game_id").agg(
+    rows = game_rows(events, ["game_id", "user_id", "action_type", "action_number", "points",
+                              "game_status"])
+    return (rows.groupBy("game_id").agg(
         F.min("user_id").alias("user_id"),
         F.count(F.lit(1)).alias("actions"),
         F.count_if(t == MOVE).alias("moves"),
@@ -61,7 +66,8 @@ def special_move_usage(events: DataFrame) -> DataFrame:
     move = F.col("special_move")
     counts = [F.count_if(special & (move == m)).alias(m.lower()) for m in SPECIAL_MOVES]
     other = F.count_if(special & (move.isNull() | ~move.isin(*SPECIAL_MOVES))).alias("other_moves")
-    out = game_rows(events).groupBy("game_id").agg(*counts, other)
+    out = (game_rows(events, ["game_id", "action_type", "special_move"])
+           .groupBy("game_id").agg(*counts, other))
     exhausted = F.lit(True)
     for m in SPECIAL_MOVES:
         exhausted = exhausted & (F.col(m.lower()) >= 1)
@@ -70,7 +76,8 @@ def special_move_usage(events: DataFrame) -> DataFrame:
 
 def special_move_popularity(events: DataFrame) -> DataFrame:
     """Per special move (null a group): uses, games and mean points added."""
-    return (game_rows(events).where(F.col("action_type") == SPECIAL)
+    return (game_rows(events, ["game_id", "action_type", "special_move", "points_added"])
+            .where(F.col("action_type") == SPECIAL)
             .groupBy(F.col("special_move").alias("move")).agg(
                 F.count(F.lit(1)).alias("uses"),
                 F.countDistinct("game_id").alias("games"),
@@ -80,18 +87,21 @@ def special_move_popularity(events: DataFrame) -> DataFrame:
 def points_added_histogram(events: DataFrame) -> DataFrame:
     """Per points delta (null a group): regular and special moves."""
     t = F.col("action_type")
-    return (game_rows(events).where(t.isin(MOVE, SPECIAL)).groupBy("points_added")
+    return (game_rows(events, ["action_type", "points_added"])
+            .where(t.isin(MOVE, SPECIAL)).groupBy("points_added")
             .agg(F.count_if(t == MOVE).alias("moves"), F.count_if(t == SPECIAL).alias("specials")))
 
 
-def _end_rows(events: DataFrame) -> DataFrame:
-    return distinct_by(events.where(F.col("game_id").isNotNull() & (F.col("action_type") == END)), "seq")
+def _end_rows(events: DataFrame, columns: list[str]) -> DataFrame:
+    return distinct_by(events.where(F.col("game_id").isNotNull() & (F.col("action_type") == END)),
+                       "seq", columns)
 
 
 def game_length_distribution(events: DataFrame) -> DataFrame:
     """Finished games per end action number, by recorded outcome."""
     status = F.col("game_status")
-    return (_end_rows(events).where(F.col("action_number").isNotNull())
+    return (_end_rows(events, ["action_number", "game_status"])
+            .where(F.col("action_number").isNotNull())
             .groupBy("action_number").agg(
                 F.count(F.lit(1)).alias("games"),
                 F.count_if(status == WIN).alias("wins"),
@@ -108,7 +118,7 @@ def outcome_rule(points, threshold: int = OUTCOME_THRESHOLD):
 def game_outcomes(events: DataFrame, threshold: int = OUTCOME_THRESHOLD) -> DataFrame:
     """Outcome each end should have by the game's rule, beside the recorded one."""
     outcome = outcome_rule(F.col("points"), threshold)
-    return (_end_rows(events).select(
+    return (_end_rows(events, ["game_id", "user_id", "points", "game_status"]).select(
         "seq", "game_id", "user_id", "points", F.col("game_status").alias("recorded"),
         outcome.alias("outcome"))
         .withColumn("agrees", F.col("recorded") == F.col("outcome")))
@@ -118,7 +128,7 @@ def approx_game_length_quantiles(events: DataFrame, probabilities=(0.5, 0.9, 0.9
                                  accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of end action numbers (rank error 1/accuracy)."""
     probs = [float(p) for p in probabilities]
-    q = (_end_rows(events).where(F.col("action_number").isNotNull())
+    q = (_end_rows(events, ["action_number"]).where(F.col("action_number").isNotNull())
          .agg(F.percentile_approx("action_number", probs, accuracy).alias("values")))
     return (q.select(F.posexplode("values").alias("i", "value"))
             .select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"),

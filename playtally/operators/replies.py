@@ -21,7 +21,7 @@ MAX_ROUNDS = 64
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    return distinct_by(messages, "message_id")
+    return distinct_by(messages, "message_id", ["user_id", "in_response_to"])
 
 
 def reply_links(messages: DataFrame) -> DataFrame:

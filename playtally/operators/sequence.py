@@ -31,9 +31,10 @@ def _seq_bucket():
     return F.floor(F.col("seq") / SEQ_BUCKET_WIDTH)
 
 
-def numbered_game_rows(events: DataFrame) -> DataFrame:
+def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     """Game rows that have an action number, copies counted once."""
-    return game_rows(events).where(F.col("action_number").isNotNull())
+    return game_rows(events.where(F.col("action_number").isNotNull()),
+                     ["game_id", "action_number", *columns])
 
 
 def _delta():
@@ -50,14 +51,14 @@ def with_running_points(rows: DataFrame) -> DataFrame:
 def running_score(events: DataFrame) -> DataFrame:
     """Running points total at every action, rebuilt from the deltas in game
     order; starts and ends add 0. Late rows take their place by number."""
-    return (with_running_points(numbered_game_rows(events))
+    return (with_running_points(numbered_game_rows(events, ["action_type", "points_added"]))
             .select("seq", "game_id", "action_number", "running_points"))
 
 
 def action_sequence(events: DataFrame) -> DataFrame:
     """True 1-based position of each action in its game, and how many action
     numbers were skipped just before it (-1 for a repeated number)."""
-    rows = numbered_game_rows(events).select("seq", "game_id", "action_number")
+    rows = numbered_game_rows(events, [])
     ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, _action_bucket(),
                                F.lit(1).cast("long"), "ordinal")
     prev = previous_in_order(ranked, ["game_id"], GAME_ORDER, _action_bucket(),
@@ -71,8 +72,8 @@ def action_sequence(events: DataFrame) -> DataFrame:
 def late_actions(events: DataFrame) -> DataFrame:
     """Actions logged after a higher-numbered action of the same game."""
     rows = distinct_by(events.where(F.col("game_id").isNotNull()
-                                    & F.col("action_number").isNotNull()), "seq")
-    rows = rows.select("seq", "game_id", "action_number")
+                                    & F.col("action_number").isNotNull()), "seq",
+                       ["game_id", "action_number"])
     earlier = running_aggregate(rows, ["game_id"], ["seq"], _seq_bucket(),
                                 F.col("action_number"), "max_earlier", how="max", inclusive=False)
     return (earlier.where(F.col("max_earlier") > F.col("action_number"))
@@ -118,7 +119,8 @@ def rule_checks(rows: DataFrame) -> DataFrame:
 
 def rule_violations(events: DataFrame) -> DataFrame:
     """One row per (action, broken rule) of the game's rules."""
-    rows = with_running_points(numbered_game_rows(events))
+    rows = with_running_points(numbered_game_rows(
+        events, ["action_type", "points_added", "points", "x", "y", "special_move", "game_status"]))
     rows = rows.join(_repeated_specials(rows), "seq", "left")
     return (rule_checks(rows)
             .select("seq", F.explode("rules").alias("rule"), "game_id", "action_number"))
@@ -129,8 +131,8 @@ def overlapping_games(events: DataFrame) -> DataFrame:
     +1 per start and -1 per end; starts where the count exceeds 1."""
     t = F.col("action_type")
     rows = distinct_by(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
-                                    & F.col("has_action") & t.isin(START, END)), "seq")
-    rows = rows.select("seq", "user_id", "game_id", "action_type")
+                                    & F.col("has_action") & t.isin(START, END)), "seq",
+                       ["user_id", "game_id", "action_type"])
     step = F.when(t == START, F.lit(1)).otherwise(F.lit(-1)).cast("long")
     counted = running_aggregate(rows, ["user_id"], ["seq"], _seq_bucket(), step, "open_games")
     return (counted.where((t == START) & (F.col("open_games") > 1))

@@ -68,7 +68,7 @@ def word_message_frequency(messages: DataFrame) -> DataFrame:
     """Per word: distinct messages containing it and occurrences in them.
     De-duplication by message id and the per-message count share one
     exchange (both cluster by message id)."""
-    unique = distinct_by(messages.where(F.col("text").isNotNull()), "message_id")
+    unique = distinct_by(messages.where(F.col("text").isNotNull()), "message_id", ["text"])
     per_message = (unique.select("message_id", F.explode(tokens(F.col("text"))).alias("word"))
                    .groupBy("message_id", "word").agg(F.count(F.lit(1)).alias("_n")))
     return per_message.groupBy("word").agg(F.count(F.lit(1)).alias("messages"),
