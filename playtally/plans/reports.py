@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audience, billing, cells, games, players, replies, sequence, words
+from ..operators import (audience, billing, cells, games, outcome_model, players, replies,
+                         sequence, words)
 from ..schemas import LANDED_GAME_COLUMNS
 from ..sinks import export
 from ..sources import count_lines, records, tables
@@ -260,3 +261,9 @@ def export_game_log_json(spark, folder):
 
 def export_messages_json(spark, folder):
     return export.message_lines(_messages(spark, folder))
+
+
+# Models --------------------------------------------------------------------
+
+def outcome_from_opening(spark, folder):
+    return outcome_model.outcome_from_opening(_events(spark, folder))
