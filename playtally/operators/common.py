@@ -75,6 +75,18 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
             .drop("_part", "_row", "_offset"))
 
 
+def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with a table aggregated from them, on ``keys``.
+
+    Null-safe key equality keeps the optimizer from inferring extra null
+    filters on the ``rows`` branch only; both branches then stay identical
+    below the aggregation and share one scan and one exchange."""
+    renamed = per_bucket.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+                                *[c for c in per_bucket.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)]
+    return rows.join(renamed, cond).drop(*[f"_key_{i}" for i in range(len(keys))])
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                       value: Column, out: str, how: str = "sum",
                       inclusive: bool = True) -> DataFrame:
@@ -93,7 +105,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
     frame_end = Window.currentRow if inclusive else -1
     within = agg("_value").over(Window.partitionBy(*keys, "_bucket").orderBy(*order)
                                 .rowsBetween(Window.unboundedPreceding, frame_end))
-    joined = staged.join(carried, [*keys, "_bucket"])
+    joined = _join_on_keys(staged, carried, [*keys, "_bucket"])
     if how == "sum":
         if inclusive:
             result = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -116,6 +128,6 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], bucket:
         *keys, "_bucket",
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
     lagged = F.lag(value).over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    return (staged.join(carried, [*keys, "_bucket"])
+    return (_join_on_keys(staged, carried, [*keys, "_bucket"])
             .withColumn(out, F.coalesce(lagged, F.col("_carry")))
             .drop("_bucket", "_carry"))

@@ -14,21 +14,24 @@ from .common import distinct_by, previous_in_order, running_aggregate
 from .games import END, MOVE, SPECIAL, START, game_rows, outcome_rule
 
 GAME_ORDER = ["action_number", "seq"]
-# Bucket widths for the running aggregates: action numbers within a game,
-# seq positions within a player's or a game's log.
-ACTION_BUCKET_WIDTH = 1024
-SEQ_BUCKET_WIDTH = 65536
+# Bucket widths (as powers of two) for the running aggregates: 1024 action
+# numbers within a game, 65536 seq positions within a player's or a game's
+# log. A right shift floors like a division but never yields null, so no
+# null check is inferred on one branch of the self-join, and both branches
+# can share one scan and exchange.
+ACTION_BUCKET_BITS = 10
+SEQ_BUCKET_BITS = 16
 BOARD_SIZE = 20
 MAX_DELTA = 20
 MIN_END_NUMBER = 9
 
 
 def _action_bucket():
-    return F.floor(F.col("action_number") / ACTION_BUCKET_WIDTH)
+    return F.shiftright(F.col("action_number"), ACTION_BUCKET_BITS)
 
 
 def _seq_bucket():
-    return F.floor(F.col("seq") / SEQ_BUCKET_WIDTH)
+    return F.shiftright(F.col("seq"), SEQ_BUCKET_BITS)
 
 
 def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
