@@ -194,7 +194,8 @@ def _rule_updater(key, batches, state):
         alerts = set()
     new = pd.DataFrame(json.loads(pd.concat(list(batches))[RULE_COLUMNS].to_json(orient="values")),
                        columns=RULE_COLUMNS)
-    merged = pd.concat([known, new], ignore_index=True).drop_duplicates(subset=["seq"], keep="first")
+    merged = pd.concat([known, new], ignore_index=True) if len(known) else new
+    merged = merged.drop_duplicates(subset=["seq"], keep="first")
     current = game_rule_breaks(merged)
     added, withdrawn = current - alerts, alerts - current
     state.update((merged.to_json(orient="values"), json.dumps(sorted(current))))
