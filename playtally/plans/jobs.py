@@ -23,7 +23,10 @@ from ..operators.players import (activity_row_use, summarize_activity, summarize
 from ..operators.words import rank_words, sender_top_words, word_counts
 from ..sinks.text import REFUSE, write_tab_lines
 from ..sources.record_files import read_record_files
-from ..sources.records import checked_game_records, checked_message_records
+from ..sources.count_lines import read_count_files, read_count_lines
+from ..sources.records import (GAME_MEMBERS, MESSAGE_MEMBERS, accepted_rows,
+                               checked_game_records, checked_message_records, rejected_rows,
+                               with_game_reason, with_message_reason)
 
 
 @dataclass
@@ -182,3 +185,49 @@ def ranked_word_count_job(spark: SparkSession, input_path: str, counts_path: str
     ranked = rank_words(written)
     write_tab_lines(ranked, ranked_path, F.col("n"), F.col("word"), [F.col("position")], mode)
     return JobResult(ranked, counted.accepted, counted.rejected)
+
+
+def _land(checked: DataFrame, members, landed_path: str, quarantine_path: str,
+          mode: str) -> JobResult:
+    """Write accepted rows as Parquet and rejected bodies with their reason to
+    the quarantine; the checked records are persisted once so the Python
+    check runs a single time for both outputs."""
+    checked = checked.persist()
+    try:
+        landed = accepted_rows(checked, members)
+        landed.write.mode(mode).parquet(landed_path)
+        rejected_rows(checked, keep_body=True).write.mode(mode).parquet(quarantine_path)
+        counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("a"),
+                             F.count_if(F.col("reason").isNotNull()).alias("r")).first()
+    finally:
+        checked.unpersist()
+    spark = checked.sparkSession
+    return JobResult(spark.read.parquet(landed_path), int(counts["a"]), int(counts["r"]))
+
+
+def ingest_game_records_job(records: DataFrame, landed_path: str, quarantine_path: str,
+                            mode: str = REFUSE) -> JobResult:
+    """Land raw game records (``body`` plus ``seq``/``file_name`` when known),
+    e.g. from ``read_record_files``, as a typed table plus a quarantine."""
+    return _land(with_game_reason(checked_game_records(records)), GAME_MEMBERS,
+                 landed_path, quarantine_path, mode)
+
+
+def ingest_message_records_job(records: DataFrame, landed_path: str, quarantine_path: str,
+                               mode: str = REFUSE) -> JobResult:
+    """Land raw message records as a typed table plus a quarantine."""
+    return _land(with_message_reason(checked_message_records(records)), MESSAGE_MEMBERS,
+                 landed_path, quarantine_path, mode)
+
+
+def merged_word_ranking_job(spark: SparkSession, input_path: str, output_path: str,
+                            mode: str = REFUSE) -> JobResult:
+    """Merge earlier ``word<TAB>count`` output files into one total per word and
+    write ``n<TAB>word`` lines by descending count, ties by word."""
+    lines = read_count_files(spark, input_path).withColumn("line_no", F.lit(None).cast("long"))
+    valid = read_count_lines(lines)
+    ranked = rank_words(valid.groupBy("word").agg(F.sum("n").alias("n"))).select("position", "word", "n")
+    write_tab_lines(ranked, output_path, F.col("n"), F.col("word"), [F.col("position")], mode)
+    total = lines.count()
+    accepted = valid.count()
+    return JobResult(ranked, accepted, total - accepted)

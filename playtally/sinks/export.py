@@ -48,3 +48,9 @@ def export_game_log(events: DataFrame, path: str, mode: str = REFUSE) -> None:
 
 def export_messages(messages: DataFrame, path: str, mode: str = REFUSE) -> None:
     write_json_lines(messages.select(message_wire_struct().alias("r")).select("r.*"), path, mode)
+
+
+def write_flat_game_actions(events: DataFrame, path: str, mode: str = REFUSE) -> None:
+    """Store the flat game table as Parquet for reuse by later jobs."""
+    from ..schemas import LANDED_GAME_COLUMNS
+    events.select(*LANDED_GAME_COLUMNS).write.mode(mode).parquet(path)

@@ -195,30 +195,34 @@ def with_message_reason(checked: DataFrame) -> DataFrame:
     return checked.withColumn("reason", _reason("text"))
 
 
+def _ids(records: DataFrame) -> list[str]:
+    """Record identity columns present: ``seq`` (log position) and ``file_name``."""
+    return [c for c in ("seq", "file_name") if c in records.columns]
+
+
+def accepted_rows(checked: DataFrame, members) -> DataFrame:
+    """Typed member columns of the accepted bodies of a frame carrying ``reason``."""
+    return checked.where(F.col("reason").isNull()).select(
+        *_ids(checked), *[F.col(f"r.{name}").alias(name) for name, _, _ in members])
+
+
+def rejected_rows(checked: DataFrame, keep_body: bool = False) -> DataFrame:
+    cols = [*_ids(checked), "reason"] + (["body"] if keep_body else [])
+    return checked.where(F.col("reason").isNotNull()).select(*cols)
+
+
 def land_game_records(records: DataFrame) -> DataFrame:
     """Accepted game bodies as a typed flat table (``seq, file_name`` kept)."""
-    checked = with_game_reason(checked_game_records(records))
-    return checked.where(F.col("reason").isNull()).select(
-        "seq", "file_name", *[F.col(f"r.{name}").alias(name) for name, _, _ in GAME_MEMBERS])
+    return accepted_rows(with_game_reason(checked_game_records(records)), GAME_MEMBERS)
 
 
 def game_record_rejects(records: DataFrame) -> DataFrame:
-    checked = with_game_reason(checked_game_records(records))
-    return checked.where(F.col("reason").isNotNull()).select("seq", "file_name", "reason")
+    return rejected_rows(with_game_reason(checked_game_records(records)))
 
 
 def land_message_records(records: DataFrame) -> DataFrame:
-    checked = with_message_reason(checked_message_records(records))
-    return checked.where(F.col("reason").isNull()).select(
-        "seq", "file_name", *[F.col(f"r.{name}").alias(name) for name, _, _ in MESSAGE_MEMBERS])
+    return accepted_rows(with_message_reason(checked_message_records(records)), MESSAGE_MEMBERS)
 
 
 def message_record_rejects(records: DataFrame) -> DataFrame:
-    checked = with_message_reason(checked_message_records(records))
-    return checked.where(F.col("reason").isNotNull()).select("seq", "file_name", "reason")
-
-
-def split_landing(checked: DataFrame, landed_cols: list[Column]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows) of a checked frame that carries ``reason``."""
-    return (checked.where(F.col("reason").isNull()).select(*landed_cols),
-            checked.where(F.col("reason").isNotNull()).select("seq", "file_name", "reason"))
+    return rejected_rows(with_message_reason(checked_message_records(records)))

@@ -97,3 +97,40 @@ def test_command_line(spark, tmp, capsys):
     assert "accepted=3 rejected=2" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["ranked-word-count", src, os.path.join(tmp, "x")])
+
+
+def test_ingest_job_from_files_writes_landed_and_quarantine(spark, tmp):
+    from playtally.sources.record_files import read_record_files
+    src = os.path.join(tmp, "in")
+    _write_games(src)
+    result = jobs.ingest_game_records_job(read_record_files(spark, src), os.path.join(tmp, "l"),
+                                          os.path.join(tmp, "q"))
+    assert (result.accepted, result.rejected) == (5, 2)
+    assert result.result.count() == 5
+    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(tmp, "q")).collect())
+    assert reasons == ["bad_type", "unparseable"]
+
+
+def test_merged_word_ranking_job(spark, tmp):
+    src = os.path.join(tmp, "counts")
+    os.makedirs(src)
+    with open(os.path.join(src, "part-0"), "w") as fh:
+        fh.write("b\t3\nA\t5\nbad\t1x\n")
+    with open(os.path.join(src, "part-1"), "w") as fh:
+        fh.write("b\t4\t\nlone\n")
+    result = jobs.merged_word_ranking_job(spark, src, os.path.join(tmp, "out"))
+    assert _lines(os.path.join(tmp, "out")) == ["7\tb", "5\tA"]
+    assert (result.accepted, result.rejected) == (3, 2)
+
+
+def test_exports_refuse_existing_output(spark, tmp, data_dir):
+    from playtally.sinks import export
+    from playtally.sources import tables
+    events = tables.game_actions(spark, f"{data_dir}/sf0.001")
+    out = os.path.join(tmp, "json")
+    export.export_game_log(events, out)
+    assert spark.read.json(out).count() == events.count()
+    with pytest.raises(Exception):
+        export.export_game_log(events, out)
+    export.write_flat_game_actions(events, os.path.join(tmp, "flat"))
+    assert spark.read.parquet(os.path.join(tmp, "flat")).count() == events.count()
