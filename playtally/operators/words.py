@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import STOP_WORDS, is_stop_word, pieces, strip_piece, tokens
+from ..functions.text import STOP_WORDS, is_stop_word, pieces, strip_piece
 from .common import distinct_by, with_positions
 
 
@@ -20,10 +20,17 @@ def message_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
                            is_stop_word(F.col("_stripped"), stop_words).alias("is_stop"))
 
 
-def words(messages: DataFrame, stop_words=None) -> DataFrame:
-    """``(user_id, word)`` per token occurrence of messages with text."""
-    return (messages.where(F.col("text").isNotNull())
-            .select("user_id", F.explode(tokens(F.col("text"), stop_words)).alias("word")))
+def words(messages: DataFrame, stop_words=None, keep: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """``keep`` columns and ``word``, one row per token occurrence of messages
+    with text. Pieces are exploded first so that stripping, filtering and
+    lower-casing run as plain (code-generated) column expressions."""
+    exploded = (messages.where(F.col("text").isNotNull())
+                .select(*keep, F.explode(pieces(F.col("text"))).alias("_piece"))
+                .select(*keep, strip_piece(F.col("_piece")).alias("_stripped"))
+                .where(F.col("_stripped") != ""))
+    if stop_words:
+        exploded = exploded.where(~is_stop_word(F.col("_stripped"), stop_words))
+    return exploded.select(*keep, F.lower("_stripped").alias("word"))
 
 
 def word_counts(messages: DataFrame) -> DataFrame:
@@ -57,9 +64,13 @@ def sender_top_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
 def sender_vocabulary(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Per sender: token occurrences and distinct words (stop words excluded);
     senders whose texts give no token get 0 and 0."""
-    rows = (messages.where(F.col("user_id").isNotNull() & F.col("text").isNotNull())
-            .select("user_id", F.explode_outer(tokens(F.col("text"), stop_words)).alias("word")))
-    per_word = rows.groupBy("user_id", "word").agg(F.count("word").alias("_n"))
+    exploded = (messages.where(F.col("user_id").isNotNull() & F.col("text").isNotNull())
+                .select("user_id", F.explode(pieces(F.col("text"))).alias("_piece"))
+                .select("user_id", strip_piece(F.col("_piece")).alias("_stripped")))
+    s = F.col("_stripped")
+    word = F.when((s != "") & ~is_stop_word(s, stop_words), F.lower(s))
+    per_word = (exploded.select("user_id", word.alias("word"))
+                .groupBy("user_id", "word").agg(F.count("word").alias("_n")))
     return per_word.groupBy("user_id").agg(F.sum("_n").alias("tokens"),
                                            F.count("word").alias("distinct_words"))
 
@@ -69,7 +80,7 @@ def word_message_frequency(messages: DataFrame) -> DataFrame:
     De-duplication by message id and the per-message count share one
     exchange (both cluster by message id)."""
     unique = distinct_by(messages.where(F.col("text").isNotNull()), "message_id", ["text"])
-    per_message = (unique.select("message_id", F.explode(tokens(F.col("text"))).alias("word"))
+    per_message = (words(unique, keep=("message_id",))
                    .groupBy("message_id", "word").agg(F.count(F.lit(1)).alias("_n")))
     return per_message.groupBy("word").agg(F.count(F.lit(1)).alias("messages"),
                                            F.sum("_n").alias("occurrences"))

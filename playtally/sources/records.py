@@ -144,7 +144,9 @@ def _checker(members, required: str, trailing_comma: bool):
         out = pd.DataFrame(columns)
         return out
 
-    return check
+    # Marked nondeterministic only so the optimizer keeps one evaluation per
+    # body instead of copying the call into every filter and projection.
+    return check.asNondeterministic()
 
 
 def check_game_body(body: Column) -> Column:
