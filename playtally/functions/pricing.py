@@ -8,6 +8,8 @@ are summed in exact integer cents and rounded half-even to the cent.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ DISCOUNT_THRESHOLD = 100
 DISCOUNT_PERCENT = 5
 
 
+@dataclass(frozen=True)
+class Tariff:
+    """Price list: cents per message, per started block, for long texts, and
+    the volume discount on the whole bill."""
+    base_cents: int = BASE_CENTS
+    block_units: int = BLOCK_UNITS
+    long_text_units: int = LONG_TEXT_UNITS
+    long_text_cents: int = LONG_TEXT_CENTS
+    discount_threshold: int = DISCOUNT_THRESHOLD
+    discount_percent: int = DISCOUNT_PERCENT
+
+
+STANDARD_TARIFF = Tariff()
+
+
 def utf16_units(text: Column) -> Column:
     """Length in UTF-16 code units: characters beyond U+FFFF count 2."""
     return (F.octet_length(F.encode(text, "UTF-16BE")).cast("long") / 2).cast("long")
@@ -28,9 +45,9 @@ def started_blocks(units: Column, block: int = BLOCK_UNITS) -> Column:
     return F.floor((units + (block - 1)) / block).cast("long")
 
 
-def message_cents(units: Column) -> Column:
-    return (F.lit(BASE_CENTS) + started_blocks(units)
-            + F.when(units > LONG_TEXT_UNITS, LONG_TEXT_CENTS).otherwise(0)).cast("long")
+def message_cents(units: Column, tariff: Tariff = STANDARD_TARIFF) -> Column:
+    return (F.lit(tariff.base_cents) + started_blocks(units, tariff.block_units)
+            + F.when(units > tariff.long_text_units, tariff.long_text_cents).otherwise(0)).cast("long")
 
 
 def bill_amount(total_cents: Column, n_messages: Column,

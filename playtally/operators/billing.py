@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.pricing import bill_amount, message_cents, started_blocks, utf16_units
+from ..functions.pricing import (STANDARD_TARIFF, Tariff, bill_amount, message_cents,
+                                 started_blocks, utf16_units)
 from .common import top_k_with_ties
 
 
-def message_prices(messages: DataFrame) -> DataFrame:
+def message_prices(messages: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Per message with text: UTF-16 length, started 10-unit blocks and cents."""
     units = utf16_units(F.col("text"))
     return (messages.where(F.col("text").isNotNull())
             .select("message_id", "user_id", units.alias("units"))
-            .withColumn("blocks", started_blocks(F.col("units")))
-            .withColumn("cents", message_cents(F.col("units"))))
+            .withColumn("blocks", started_blocks(F.col("units"), tariff.block_units))
+            .withColumn("cents", message_cents(F.col("units"), tariff)))
 
 
-def sender_bills(messages: DataFrame) -> DataFrame:
+def sender_bills(messages: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Per sender: messages and amount owed, 5% off the whole bill above 100
     messages, rounded half-even to the cent. Repeated rows count again."""
-    priced = message_prices(messages.where(F.col("user_id").isNotNull()))
+    priced = message_prices(messages.where(F.col("user_id").isNotNull()), tariff)
     return (priced.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("cents").alias("_cents"))
             .select("user_id", "n_messages",
-                    bill_amount(F.col("_cents"), F.col("n_messages")).alias("amount")))
+                    bill_amount(F.col("_cents"), F.col("n_messages"), tariff.discount_threshold,
+                                tariff.discount_percent).alias("amount")))
 
 
 def top_senders_by_bill(messages: DataFrame, k: int = 20) -> DataFrame:

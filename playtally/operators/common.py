@@ -47,6 +47,14 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank")
     return kept.join(F.broadcast(levels), measure)
 
 
+def top_with_ties(df: DataFrame, by: list[str], measure: str) -> DataFrame:
+    """Rows whose ``measure`` equals the largest in their ``by`` group; every
+    tie is kept (``row_number`` would keep one). Meant for pre-aggregated
+    rows, so a group holds one row per distinct value, never raw events."""
+    best = F.max(measure).over(Window.partitionBy(*by))
+    return df.withColumn("_best", best).where(F.col(measure) == F.col("_best")).drop("_best")
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add 1-based consecutive positions in the total order ``order``.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import STOP_WORDS, is_stop_word, pieces, strip_piece
-from .common import distinct_by, with_positions
+from .common import distinct_by, top_with_ties, with_positions
 
 
 def message_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -55,8 +55,7 @@ def sender_top_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     the per-sender step only sees one row per distinct word."""
     counts = (words(messages.where(F.col("user_id").isNotNull()), stop_words)
               .groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    best = counts.withColumn("_max", F.max("n").over(Window.partitionBy("user_id")))
-    return (best.where(F.col("n") == F.col("_max")).groupBy("user_id")
+    return (top_with_ties(counts, ["user_id"], "n").groupBy("user_id")
             .agg(F.array_join(F.array_sort(F.collect_list("word")), ", ").alias("words"),
                  F.max("n").alias("n")))
 

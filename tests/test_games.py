@@ -161,3 +161,10 @@ def test_unplayed_cells_cover_the_board_with_played_cells(log):
 def test_top_cells_keep_ties_at_the_cut(log):
     got = bag(cells.top_cells(log, k=2))
     assert got == {(1, 3, 4, 2): 1, (2, 10, 2, 1): 1, (2, 2, 1, 1): 1}
+
+
+def test_action_class(spark, log):
+    from pyspark.sql import functions as F
+    got = {r.action_type: r.c for r in log.select("action_type", players.action_class(F.col("action_type")).alias("c")).distinct().collect()}
+    assert got == {"gameStart": "start", "gameEnd": "end", "Move": "regular", "specialMove": "special",
+                   "Undo": "special"}

@@ -116,3 +116,11 @@ def test_top_senders_keep_ties(spark):
     rows = [(i, f"u{i % 3}", "public", "all", None, "x") for i in range(6)]
     got = bag(billing.top_senders_by_bill(message_log(spark, rows), k=1))
     assert sum(got.values()) == 3
+
+
+def test_custom_tariff(spark):
+    from playtally.functions.pricing import Tariff
+    rows = [(i, "u", "public", "all", None, "x" * 25) for i in range(3)]
+    bill = billing.sender_bills(message_log(spark, rows), Tariff(base_cents=10, discount_threshold=2,
+                                                                  discount_percent=50)).first()
+    assert bill.amount == Decimal("0.20")
