@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 STOP_WORDS = ("a", "the", "in", "on", "I", "he", "she", "it", "there", "is")
 
 NON_WORD_CHARS = "[^a-zA-Z0-9]"
+# Everything that is neither a word character nor the one piece separator.
+NON_WORD_OR_SPACE = "[^a-zA-Z0-9 ]"
 
 
 def pieces(text: Column) -> Column:
@@ -23,6 +25,15 @@ def pieces(text: Column) -> Column:
     return F.split(text, " ", -1)
 
 
+def stripped_pieces(text: Column) -> Column:
+    """The stripped pieces of ``text`` (array<string>, empty pieces kept).
+
+    Only U+0020 separates pieces, so deleting every other non-word character
+    from the whole text before splitting gives the same pieces as stripping
+    each piece after splitting, with one regex pass per text."""
+    return F.split(F.regexp_replace(text, NON_WORD_OR_SPACE, ""), " ", -1)
+
+
 def strip_piece(piece: Column) -> Column:
     """Delete every character that is not an ASCII letter or digit."""
     return F.regexp_replace(piece, NON_WORD_CHARS, "")
@@ -34,7 +45,7 @@ def is_stop_word(stripped: Column, stop_words=STOP_WORDS) -> Column:
 
 def tokens(text: Column, stop_words=None) -> Column:
     """array<string> of the words of ``text``; drops ``stop_words`` if given."""
-    stripped = F.transform(pieces(text), strip_piece)
+    stripped = stripped_pieces(text)
     if stop_words:
         kept = F.filter(stripped, lambda s: (s != "") & ~s.isin(list(stop_words)))
     else:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import STOP_WORDS, is_stop_word, pieces, strip_piece
+from ..functions.text import STOP_WORDS, is_stop_word, stripped_pieces
 from .common import distinct_by, top_with_ties, with_positions
 
 
 def message_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """One row per token occurrence: piece number (empty pieces counted),
     lower-cased word and whether the stripped piece is a stop word."""
-    exploded = (messages.where(F.col("text").isNotNull())
-                .select("message_id", "user_id", F.posexplode(pieces(F.col("text"))).alias("piece", "_raw")))
-    stripped = exploded.withColumn("_stripped", strip_piece(F.col("_raw"))).where(F.col("_stripped") != "")
+    stripped = (messages.where(F.col("text").isNotNull())
+                .select("message_id", "user_id",
+                        F.posexplode(stripped_pieces(F.col("text"))).alias("piece", "_stripped"))
+                .where(F.col("_stripped") != ""))
     return stripped.select("message_id", "user_id", F.col("piece").cast("int").alias("piece"),
                            F.lower("_stripped").alias("word"),
                            is_stop_word(F.col("_stripped"), stop_words).alias("is_stop"))
@@ -22,11 +23,10 @@ def message_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
 
 def words(messages: DataFrame, stop_words=None, keep: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """``keep`` columns and ``word``, one row per token occurrence of messages
-    with text. Pieces are exploded first so that stripping, filtering and
-    lower-casing run as plain (code-generated) column expressions."""
+    with text. The text is stripped once, then its pieces are exploded, so
+    filtering and lower-casing run as plain code-generated expressions."""
     exploded = (messages.where(F.col("text").isNotNull())
-                .select(*keep, F.explode(pieces(F.col("text"))).alias("_piece"))
-                .select(*keep, strip_piece(F.col("_piece")).alias("_stripped"))
+                .select(*keep, F.explode(stripped_pieces(F.col("text"))).alias("_stripped"))
                 .where(F.col("_stripped") != ""))
     if stop_words:
         exploded = exploded.where(~is_stop_word(F.col("_stripped"), stop_words))
@@ -64,8 +64,7 @@ def sender_vocabulary(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Per sender: token occurrences and distinct words (stop words excluded);
     senders whose texts give no token get 0 and 0."""
     exploded = (messages.where(F.col("user_id").isNotNull() & F.col("text").isNotNull())
-                .select("user_id", F.explode(pieces(F.col("text"))).alias("_piece"))
-                .select("user_id", strip_piece(F.col("_piece")).alias("_stripped")))
+                .select("user_id", F.explode(stripped_pieces(F.col("text"))).alias("_stripped")))
     s = F.col("_stripped")
     word = F.when((s != "") & ~is_stop_word(s, stop_words), F.lower(s))
     per_word = (exploded.select("user_id", word.alias("word"))
