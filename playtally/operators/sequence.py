@@ -140,3 +140,24 @@ def overlapping_games(events: DataFrame) -> DataFrame:
     counted = running_aggregate(rows, ["user_id"], ["seq"], _seq_bucket(), step, "open_games")
     return (counted.where((t == START) & (F.col("open_games") > 1))
             .select("seq", "user_id", "game_id", "open_games"))
+
+
+def player_streaks(events: DataFrame, win_label: str = "WIN") -> DataFrame:
+    """Per player, over finished games in log order (end rows, copies once):
+    finished games, the longest run of consecutive ends recorded exactly as
+    ``win_label`` and the run still going at the latest end.
+
+    Gaps and islands: a running count of non-winning ends (skew-safe per
+    player) numbers the islands, and each island's wins form one streak."""
+    t = F.col("action_type")
+    ends = distinct_by(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
+                                    & (t == END)), "seq", ["user_id", "game_status"])
+    is_win = F.coalesce(F.col("game_status") == win_label, F.lit(False))
+    counted = running_aggregate(ends, ["user_id"], ["seq"], _seq_bucket(),
+                                F.when(is_win, 0).otherwise(1).cast("long"), "_island")
+    islands = (counted.groupBy("user_id", "_island")
+               .agg(F.count_if(is_win).alias("_wins"), F.count(F.lit(1)).alias("_ends")))
+    return islands.groupBy("user_id").agg(
+        F.sum("_ends").alias("finished"),
+        F.max("_wins").alias("longest_win_streak"),
+        F.max_by("_wins", "_island").alias("current_win_streak"))

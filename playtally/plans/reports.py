@@ -267,3 +267,7 @@ def export_messages_json(spark, folder):
 
 def outcome_from_opening(spark, folder):
     return outcome_model.outcome_from_opening(_events(spark, folder))
+
+
+def player_streaks(spark, folder):
+    return sequence.player_streaks(_events(spark, folder))

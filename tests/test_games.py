@@ -168,3 +168,11 @@ def test_action_class(spark, log):
     got = {r.action_type: r.c for r in log.select("action_type", players.action_class(F.col("action_type")).alias("c")).distinct().collect()}
     assert got == {"gameStart": "start", "gameEnd": "end", "Move": "regular", "specialMove": "special",
                    "Undo": "special"}
+
+
+def test_player_streaks(spark):
+    statuses = ["WIN", "WIN", "LOSS", "WIN", "WIN", "WIN", "WON", "WIN"]
+    rows = ['{"game":%d,"user":"s","action":{"actionType":"gameEnd","actionNumber":9,"points":50,"gameStatus":"%s"}}'
+            % (i, st) for i, st in enumerate(statuses)]
+    got = sequence.player_streaks(game_log(spark, rows)).first()
+    assert (got.finished, got.longest_win_streak, got.current_win_streak) == (8, 3, 1)
