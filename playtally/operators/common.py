@@ -49,10 +49,14 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank")
 
 def top_with_ties(df: DataFrame, by: list[str], measure: str) -> DataFrame:
     """Rows whose ``measure`` equals the largest in their ``by`` group; every
-    tie is kept (``row_number`` would keep one). Meant for pre-aggregated
-    rows, so a group holds one row per distinct value, never raw events."""
-    best = F.max(measure).over(Window.partitionBy(*by))
-    return df.withColumn("_best", best).where(F.col(measure) == F.col("_best")).drop("_best")
+    tie is kept (``row_number`` would keep one).
+
+    The group maxima come from a map-side-combined aggregation and are
+    joined back on (group, value); unlike a window over each group, the join
+    can be broadcast when small or split by adaptive skew handling when one
+    group is hot."""
+    best = df.groupBy(*by).agg(F.max(measure).alias(measure))
+    return df.join(best, [*by, measure])
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
