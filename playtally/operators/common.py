@@ -87,6 +87,20 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
             .drop("_part", "_row", "_offset"))
 
 
+def bucketed_distinct(df: DataFrame, keys: list[str], bucket: Column, columns: list[str],
+                      key: str = "seq") -> DataFrame:
+    """One row per ``key`` (copies are identical), with a ``_bucket`` column,
+    hash-partitioned by ``keys`` and ``_bucket``.
+
+    Partitioning before de-duplicating lets the distinct, the per-bucket
+    totals and the per-(key, bucket) window of ``running_aggregate`` share one
+    exchange of the rows; a hot key is still spread over its buckets."""
+    wanted = [key] + [c for c in columns if c != key]
+    return (df.select(*wanted, bucket.alias("_bucket"))
+            .repartition(*keys, "_bucket")
+            .distinct())
+
+
 def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join of ``rows`` with a table aggregated from them, on ``keys``.
 
@@ -99,17 +113,24 @@ def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> Da
     return rows.join(renamed, cond).drop(*[f"_key_{i}" for i in range(len(keys))])
 
 
+def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
+    if "_bucket" in df.columns:
+        return df
+    return df.withColumn("_bucket", bucket)
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                       value: Column, out: str, how: str = "sum",
                       inclusive: bool = True) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` over each key's rows in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` within a key (for
-    example ``floor(seq / 4096)``). ``inclusive`` includes the current row;
-    otherwise only strictly earlier rows count (null when there are none).
+    example ``seq >> 16``); pass ``F.col("_bucket")`` for rows prepared by
+    ``bucketed_distinct``. ``inclusive`` includes the current row; otherwise
+    only strictly earlier rows count (null when there are none).
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    staged = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    staged = _with_bucket(df, bucket).withColumn("_value", value)
     totals = staged.groupBy(*keys, "_bucket").agg(agg("_value").alias("_bucket_value"))
     prior = agg("_bucket_value").over(Window.partitionBy(*keys).orderBy("_bucket")
                                       .rowsBetween(Window.unboundedPreceding, -1))
@@ -126,7 +147,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
                 F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(within, F.lit(0)))
     else:
         result = F.greatest(F.col("_carry"), within)
-    return joined.withColumn(out, result).drop("_bucket", "_value", "_carry")
+    return joined.withColumn(out, result).drop("_value", "_carry")
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
@@ -134,7 +155,7 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], bucket:
     """The previous row's ``value`` in each key's ``order`` (null for the first
     row), computed per bucket with the last value of the preceding bucket
     carried over. ``value`` must be non-decreasing along ``order``."""
-    staged = df.withColumn("_bucket", bucket)
+    staged = _with_bucket(df, bucket)
     last = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_last"))
     carried = last.select(
         *keys, "_bucket",
@@ -142,4 +163,4 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], bucket:
     lagged = F.lag(value).over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
     return (_join_on_keys(staged, carried, [*keys, "_bucket"])
             .withColumn(out, F.coalesce(lagged, F.col("_carry")))
-            .drop("_bucket", "_carry"))
+            .drop("_carry"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .games import END, MOVE, SPECIAL, START
-from .sequence import numbered_game_rows, running_aggregate, _action_bucket, GAME_ORDER
+from .sequence import GAME_ORDER, numbered_game_rows, running_aggregate
 
 OPENING_ACTIONS = 8
 HOLDOUT_BUCKETS = 5
@@ -31,7 +31,7 @@ FEATURES = ["points_open", "abs_points_open", "moves_open", "specials_open", "ma
 def opening_features(events: DataFrame, opening: int = OPENING_ACTIONS) -> DataFrame:
     """Per game: features of its first ``opening`` actions, finished flag and label."""
     rows = numbered_game_rows(events, ["action_type", "points_added", "game_status"])
-    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, _action_bucket(),
+    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"),
                                F.lit(1).cast("long"), "_ordinal")
     t = F.col("action_type")
     delta = F.when(t.isin(START, END), F.lit(0)).otherwise(F.coalesce(F.col("points_added"), F.lit(0)))

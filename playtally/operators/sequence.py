@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import distinct_by, previous_in_order, running_aggregate
-from .games import END, MOVE, SPECIAL, START, game_rows, outcome_rule
+from .common import bucketed_distinct, previous_in_order, running_aggregate
+from .games import END, MOVE, SPECIAL, START, outcome_rule
 
 GAME_ORDER = ["action_number", "seq"]
 # Bucket widths (as powers of two) for the running aggregates: 1024 action
@@ -35,9 +35,12 @@ def _seq_bucket():
 
 
 def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Game rows that have an action number, copies counted once."""
-    return game_rows(events.where(F.col("action_number").isNotNull()),
-                     ["game_id", "action_number", *columns])
+    """Game rows that have an action number, copies counted once, partitioned
+    by game and action-number bucket (column ``_bucket``)."""
+    rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")
+                        & F.col("action_number").isNotNull())
+    return bucketed_distinct(rows, ["game_id"], _action_bucket(),
+                             ["game_id", "action_number", *columns])
 
 
 def _delta():
@@ -47,7 +50,7 @@ def _delta():
 
 
 def with_running_points(rows: DataFrame) -> DataFrame:
-    return running_aggregate(rows, ["game_id"], GAME_ORDER, _action_bucket(), _delta(),
+    return running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"), _delta(),
                              "running_points")
 
 
@@ -62,9 +65,9 @@ def action_sequence(events: DataFrame) -> DataFrame:
     """True 1-based position of each action in its game, and how many action
     numbers were skipped just before it (-1 for a repeated number)."""
     rows = numbered_game_rows(events, [])
-    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, _action_bucket(),
+    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"),
                                F.lit(1).cast("long"), "ordinal")
-    prev = previous_in_order(ranked, ["game_id"], GAME_ORDER, _action_bucket(),
+    prev = previous_in_order(ranked, ["game_id"], GAME_ORDER, F.col("_bucket"),
                              "action_number", "_prev_number")
     return prev.select(
         "seq", "game_id", "action_number", "ordinal",
@@ -74,10 +77,10 @@ def action_sequence(events: DataFrame) -> DataFrame:
 
 def late_actions(events: DataFrame) -> DataFrame:
     """Actions logged after a higher-numbered action of the same game."""
-    rows = distinct_by(events.where(F.col("game_id").isNotNull()
-                                    & F.col("action_number").isNotNull()), "seq",
-                       ["game_id", "action_number"])
-    earlier = running_aggregate(rows, ["game_id"], ["seq"], _seq_bucket(),
+    rows = bucketed_distinct(events.where(F.col("game_id").isNotNull()
+                                          & F.col("action_number").isNotNull()),
+                             ["game_id"], _seq_bucket(), ["game_id", "action_number"])
+    earlier = running_aggregate(rows, ["game_id"], ["seq"], F.col("_bucket"),
                                 F.col("action_number"), "max_earlier", how="max", inclusive=False)
     return (earlier.where(F.col("max_earlier") > F.col("action_number"))
             .select("seq", "game_id", "action_number", "max_earlier"))
@@ -133,11 +136,11 @@ def overlapping_games(events: DataFrame) -> DataFrame:
     """Starts that break the one-open-game rule: per player in log order,
     +1 per start and -1 per end; starts where the count exceeds 1."""
     t = F.col("action_type")
-    rows = distinct_by(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
-                                    & F.col("has_action") & t.isin(START, END)), "seq",
-                       ["user_id", "game_id", "action_type"])
+    rows = bucketed_distinct(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
+                                          & F.col("has_action") & t.isin(START, END)),
+                             ["user_id"], _seq_bucket(), ["user_id", "game_id", "action_type"])
     step = F.when(t == START, F.lit(1)).otherwise(F.lit(-1)).cast("long")
-    counted = running_aggregate(rows, ["user_id"], ["seq"], _seq_bucket(), step, "open_games")
+    counted = running_aggregate(rows, ["user_id"], ["seq"], F.col("_bucket"), step, "open_games")
     return (counted.where((t == START) & (F.col("open_games") > 1))
             .select("seq", "user_id", "game_id", "open_games"))
 
@@ -150,10 +153,11 @@ def player_streaks(events: DataFrame, win_label: str = "WIN") -> DataFrame:
     Gaps and islands: a running count of non-winning ends (skew-safe per
     player) numbers the islands, and each island's wins form one streak."""
     t = F.col("action_type")
-    ends = distinct_by(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
-                                    & (t == END)), "seq", ["user_id", "game_status"])
+    ends = bucketed_distinct(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
+                                          & (t == END)), ["user_id"], _seq_bucket(),
+                             ["user_id", "game_status"])
     is_win = F.coalesce(F.col("game_status") == win_label, F.lit(False))
-    counted = running_aggregate(ends, ["user_id"], ["seq"], _seq_bucket(),
+    counted = running_aggregate(ends, ["user_id"], ["seq"], F.col("_bucket"),
                                 F.when(is_win, 0).otherwise(1).cast("long"), "_island")
     islands = (counted.groupBy("user_id", "_island")
                .agg(F.count_if(is_win).alias("_wins"), F.count(F.lit(1)).alias("_ends")))
