@@ -25,9 +25,12 @@ def test_batch_reports_stay_in_the_jvm_and_push_filters(spark, data_dir):
                  "word_counts", "running_score", "rule_violations"]:
         plan = _plan(getattr(reports, name)(spark, folder))
         assert "EvalPython" not in plan, name
-    plan = _plan(reports.move_histogram(spark, folder))
-    assert "PushedFilters: [IsNotNull(game), IsNotNull(action.location.x)" in plan or "IsNotNull(game)" in plan
-    assert plan.count("Exchange") == 1
+    for name in ["move_histogram", "player_summaries", "player_activity", "sender_bills"]:
+        plan = _plan(getattr(reports, name)(spark, folder))
+        assert plan.count("Exchange hashpartitioning") == 1, name
+    scan = _plan(reports.move_histogram(spark, folder))
+    assert "PushedFilters: [" in scan and "IsNotNull(game" in scan
+    assert "ReadSchema: struct<game:bigint,action:struct<actionType:string,location:struct<x:int,y:int>>>" in scan
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

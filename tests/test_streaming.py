@@ -84,3 +84,25 @@ def test_stream_ingest_lands_every_body_once(spark, tmp):
     assert sorted(r.seq for r in spark.read.parquet(landed).collect()) == [0, 3]
     assert sorted((r.seq, r.reason) for r in spark.read.parquet(quarantine).collect()) == [
         (1, "unparseable"), (2, "bad_type")]
+
+
+def test_stream_sender_bills_equal_batch_after_every_micro_batch(spark, tmp):
+    from decimal import Decimal
+
+    from playtally.operators import billing
+    from playtally.streaming.sources import MESSAGES_SCHEMA
+    from playtally.sources.tables import flatten_messages
+    inbox, sink, ckpt = (os.path.join(tmp, n) for n in ("inbox", "sink", "ckpt"))
+    parts = [[(i, "u1", "public", "all", None, "x" * 15) for i in range(start, start + 60)]
+             for start in (0, 60)]
+    seen = []
+    for k, part in enumerate(parts):
+        seen += part
+        spark.createDataFrame(part, MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        stream = jobs.stream_sender_bills(sources.message_stream(spark, inbox, max_files_per_trigger=1))
+        sinks.run_stream(stream, sink, ckpt, "update")
+        now = sinks.latest(spark, sink, ["user_id"],
+                           "user_id string, n_messages long, amount decimal(18,2), batch_id int")
+        want = billing.sender_bills(flatten_messages(spark.createDataFrame(seen, MESSAGES_SCHEMA)))
+        assert bag(now) == bag(want.select(*now.columns))
+    assert now.first().amount == Decimal("7.98")
