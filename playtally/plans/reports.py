@@ -271,3 +271,8 @@ def outcome_from_opening(spark, folder):
 
 def player_streaks(spark, folder):
     return sequence.player_streaks(_events(spark, folder))
+
+
+def record_reject_summary(spark, folder):
+    return records.record_reject_summary(tables.game_records(spark, folder),
+                                         tables.message_records(spark, folder))

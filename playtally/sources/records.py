@@ -228,3 +228,12 @@ def land_message_records(records: DataFrame) -> DataFrame:
 
 def message_record_rejects(records: DataFrame) -> DataFrame:
     return rejected_rows(with_message_reason(checked_message_records(records)))
+
+
+def record_reject_summary(game_records: DataFrame, message_records: DataFrame) -> DataFrame:
+    """Quarantined records per log, file and reason, to spot a broken
+    producer or a bad file: ``log, file_name, reason, records``."""
+    games = game_record_rejects(game_records).withColumn("log", F.lit("game"))
+    messages = message_record_rejects(message_records).withColumn("log", F.lit("message"))
+    return (games.unionByName(messages).groupBy("log", "file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

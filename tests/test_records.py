@@ -86,3 +86,20 @@ def test_every_nonblank_body_is_landed_or_rejected(spark, data_dir, folder):
     landed = records.land_game_records(raw).count()
     rejected = records.game_record_rejects(raw).count()
     assert landed + rejected + blank == raw.count()
+
+
+def test_record_reject_summary_and_file_readers(spark, tmp):
+    import os
+    games = _records(spark, ['{"game": 1}', "junk", '{"game": "x"}', "junk 2"])
+    msgs = _records(spark, ["[", '{"text": 5},', "]"])
+    got = {(r.log, r.reason): r.records for r in records.record_reject_summary(games, msgs).collect()}
+    assert got == {("game", "unparseable"): 2, ("game", "bad_type"): 1, ("message", "bad_type"): 1}
+    from playtally.sources.record_files import read_game_events, read_messages
+    with open(os.path.join(tmp, "g.json"), "w") as fh:
+        fh.write('{\n   "game": 4,\n   "user": "u"\n}\n{\n   "user": "v"\n}\n')
+    assert [(r.game_id, r.user_id) for r in read_game_events(spark, tmp).collect()] == [(4, "u")]
+    mdir = os.path.join(tmp, "m")
+    os.makedirs(mdir)
+    with open(os.path.join(mdir, "p.json"), "w") as fh:
+        fh.write('[\n{\n  "messageId": 1,\n  "text": "hi"\n},\n]\n')
+    assert [(r.message_id, r.text) for r in read_messages(spark, mdir).collect()] == [(1, "hi")]
