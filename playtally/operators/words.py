@@ -87,8 +87,9 @@ def word_message_frequency(messages: DataFrame) -> DataFrame:
 def approx_top_words(messages: DataFrame, support: float = 0.001, slack: float = 0.25) -> DataFrame:
     """Heavy hitters: words above ``support`` of all tokens.
 
-    Counts come from one map-side-combined aggregation; the distributed
-    count is exact, so every estimate is within any error bound. Words are
+    Counts come from one map-side-combined aggregation, and the token total
+    reuses its exchange, so the log is read once; the distributed count is
+    exact, so every estimate is within any error bound. Words are
     reported above ``support * (1 - slack)`` of the token total, which keeps
     every word above the support and none far below it.
     """
