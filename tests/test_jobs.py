@@ -134,3 +134,17 @@ def test_exports_refuse_existing_output(spark, tmp, data_dir):
         export.export_game_log(events, out)
     export.write_flat_game_actions(events, os.path.join(tmp, "flat"))
     assert spark.read.parquet(os.path.join(tmp, "flat")).count() == events.count()
+
+
+def test_command_line_ingest_and_merge(spark, tmp, capsys):
+    src = os.path.join(tmp, "in")
+    _write_games(src)
+    landed, quarantine = os.path.join(tmp, "l"), os.path.join(tmp, "q")
+    assert cli.main(["ingest-games", src, landed, quarantine]) == 0
+    assert "accepted=5 rejected=2" in capsys.readouterr().out
+    counts = os.path.join(tmp, "counts")
+    os.makedirs(counts)
+    with open(os.path.join(counts, "part-0"), "w") as fh:
+        fh.write("w\t2\nv\t9\n")
+    assert cli.main(["merged-word-ranking", counts, os.path.join(tmp, "ranked")]) == 0
+    assert _lines(os.path.join(tmp, "ranked")) == ["9\tv", "2\tw"]
