@@ -18,16 +18,30 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def distinct_by(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+SEQ_SPREAD_BITS = 16
+
+
+def distinct_by(df: DataFrame, key: str, columns: list[str],
+                group: str | None = None) -> DataFrame:
     """One row per ``key`` with the given ``columns``.
 
     Rows sharing the key are identical copies in these logs, so de-duplicating
     the projection on all its columns is the same as keeping one row per key.
     Projecting first keeps the Parquet scan pruned, and a distinct over plain
-    columns runs as a hash aggregate (partial then final), where
-    ``dropDuplicates`` on one key would need sort-based ``first()`` buffers."""
+    columns is a hash aggregate, where ``dropDuplicates`` on one key would need
+    sort-based ``first()`` buffers.
+
+    With ``group`` (the column a report aggregates by next), rows are first
+    hash-partitioned by that column and a coarse bucket of ``key``, and the
+    copies are removed on the receiving side: copies share both, no map-side
+    pass over every row is spent on the few copies, and a hot group is still
+    spread over its key buckets."""
     wanted = [key] + [c for c in columns if c != key]
-    return df.select(*wanted).distinct()
+    if group is None:
+        return df.select(*wanted).distinct()
+    spread = F.shiftright(F.col(key), SEQ_SPREAD_BITS).alias("_spread")
+    return (df.select(*wanted, spread).repartition(group, "_spread")
+            .distinct().drop("_spread"))
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:

@@ -19,7 +19,7 @@ def game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a game and an action object, copies (same seq) counted once,
     projected to ``columns`` (plus ``seq``)."""
     return distinct_by(events.where(F.col("game_id").isNotNull() & F.col("has_action")), "seq",
-                       columns)
+                       columns, group="game_id" if "game_id" in columns else None)
 
 
 def game_states(events: DataFrame) -> DataFrame:
