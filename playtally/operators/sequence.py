@@ -89,8 +89,11 @@ def late_actions(events: DataFrame) -> DataFrame:
 def _repeated_specials(rows: DataFrame) -> DataFrame:
     """Flag special moves whose move already occurred earlier in the game."""
     specials = rows.where((F.col("action_type") == SPECIAL) & F.col("special_move").isNotNull())
+    # Only a move used twice in a game can repeat; keeping just those pairs
+    # makes the first-use table small enough to broadcast in practice.
     first = (specials.groupBy("game_id", "special_move")
-             .agg(F.min(F.struct(*GAME_ORDER)).alias("_first")))
+             .agg(F.count(F.lit(1)).alias("_uses"), F.min(F.struct(*GAME_ORDER)).alias("_first"))
+             .where(F.col("_uses") > 1).drop("_uses"))
     return (specials.join(first, ["game_id", "special_move"])
             .where(F.struct(*GAME_ORDER) > F.col("_first"))
             .select("seq", F.lit(True).alias("repeated_special")))
