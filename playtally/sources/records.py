@@ -36,12 +36,23 @@ def _load_object(text):
     return value if isinstance(value, dict) else None
 
 
+def _storable(text: str) -> str:
+    """``text`` with any lone UTF-16 surrogate (a valid ``\\ud800`` escape that
+    names no character) replaced by U+FFFD, which also takes one UTF-16 unit,
+    so the string can be stored as UTF-8."""
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _typed(value, kind):
     """(value, ok) for a member value; absent or null is ok."""
     if value is None:
         return None, True
     if kind == "str":
-        return (value, True) if isinstance(value, str) else (None, False)
+        return (_storable(value), True) if isinstance(value, str) else (None, False)
     if kind == "obj":
         return (value, True) if isinstance(value, dict) else (None, False)
     low, high = INT32 if kind == "int" else INT64

@@ -103,3 +103,10 @@ def test_record_reject_summary_and_file_readers(spark, tmp):
     with open(os.path.join(mdir, "p.json"), "w") as fh:
         fh.write('[\n{\n  "messageId": 1,\n  "text": "hi"\n},\n]\n')
     assert [(r.message_id, r.text) for r in read_messages(spark, mdir).collect()] == [(1, "hi")]
+
+
+def test_lone_surrogate_escape_is_stored_as_replacement_character(spark):
+    # Made-up bodies: a valid escape naming half of a surrogate pair, and a full pair.
+    df = _records(spark, ['{"text": "a\\ud800b"}', '{"text": "\\ud83d\\ude00"}'])
+    got = {r.seq: r.text for r in records.land_message_records(df).collect()}
+    assert got == {0: "a�b", 1: "\U0001F600"}
