@@ -21,7 +21,7 @@ MAX_ROUNDS = 64
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    return distinct_by(messages, "message_id", ["user_id", "in_response_to"])
+    return distinct_by(messages, "message_id", ["user_id", "in_response_to", "status"])
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -113,3 +113,16 @@ def reply_communities(messages: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             return labels.join(sizes, "label").select(
                 F.col("u").alias("user_id"), F.col("label").alias("community"), "size")
     raise RuntimeError(f"reply communities did not converge in {max_rounds} rounds")
+
+
+def reply_latency(messages: DataFrame) -> DataFrame:
+    """Per status of the reply (as written, null a group): replies to an
+    existing earlier message, and the smallest, largest and mean distance in
+    message ids back to the parent."""
+    unique = unique_messages(messages).select("message_id", "status")
+    links = reply_links(messages).where(F.col("link") == "earlier")
+    gaps = links.join(unique, "message_id").select(
+        "status", (F.col("message_id") - F.col("in_response_to")).alias("gap"))
+    return gaps.groupBy("status").agg(
+        F.count(F.lit(1)).alias("replies"), F.min("gap").alias("min_gap"),
+        F.max("gap").alias("max_gap"), F.avg("gap").alias("mean_gap"))

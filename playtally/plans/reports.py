@@ -276,3 +276,7 @@ def player_streaks(spark, folder):
 def record_reject_summary(spark, folder):
     return records.record_reject_summary(tables.game_records(spark, folder),
                                          tables.message_records(spark, folder))
+
+
+def reply_latency(spark, folder):
+    return replies.reply_latency(_messages(spark, folder))
