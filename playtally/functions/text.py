@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 # Stop words of the per-sender word report, compared case-sensitively.
 STOP_WORDS = ("a", "the", "in", "on", "I", "he", "she", "it", "there", "is")
 
-NON_WORD_CHARS = "[^a-zA-Z0-9]"
 # Everything that is neither a word character nor the one piece separator.
 NON_WORD_OR_SPACE = "[^a-zA-Z0-9 ]"
 
 
-def pieces(text: Column) -> Column:
-    """Split at U+0020 only, keeping empty pieces (array<string>)."""
-    return F.split(text, " ", -1)
-
-
 def stripped_pieces(text: Column) -> Column:
     """The stripped pieces of ``text`` (array<string>, empty pieces kept).
 
@@ -34,11 +28,6 @@ def stripped_pieces(text: Column) -> Column:
     return F.split(F.regexp_replace(text, NON_WORD_OR_SPACE, ""), " ", -1)
 
 
-def strip_piece(piece: Column) -> Column:
-    """Delete every character that is not an ASCII letter or digit."""
-    return F.regexp_replace(piece, NON_WORD_CHARS, "")
-
-
 def is_stop_word(stripped: Column, stop_words=STOP_WORDS) -> Column:
     return stripped.isin(list(stop_words))
 

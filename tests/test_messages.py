@@ -124,3 +124,11 @@ def test_custom_tariff(spark):
     bill = billing.sender_bills(message_log(spark, rows), Tariff(base_cents=10, discount_threshold=2,
                                                                   discount_percent=50)).first()
     assert bill.amount == Decimal("0.20")
+
+
+def test_token_array_matches_exploded_tokens(msgs):
+    from pyspark.sql import functions as F
+
+    from playtally.functions.text import STOP_WORDS, tokens
+    arrays = msgs.select("user_id", F.explode(tokens(F.col("text"), STOP_WORDS)).alias("word"))
+    assert bag(arrays) == bag(words.words(msgs, STOP_WORDS))
