@@ -57,3 +57,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the checkpoint folder for staged data."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/scratch-{uuid.uuid4().hex}/{name}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    The Arrow-batched helpers and the streaming state functions run in
+    Python workers, which import them from this package. When the package is
+    not installed on the executors, it is zipped once per Spark context on
+    the driver and added with ``addPyFile``, which Spark distributes to
+    every executor and puts on the workers' path."""
+    sc = spark.sparkContext
+    if getattr(sc, "_playtally_shipped", False):
+        return
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="playtally-pkg-"), "playtally.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("playtally", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._playtally_shipped = True

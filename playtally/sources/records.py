@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 INT32 = (-(2 ** 31), 2 ** 31 - 1)
 INT64 = (-(2 ** 63), 2 ** 63 - 1)
 
@@ -182,12 +184,14 @@ def is_framing(body: Column) -> Column:
 
 def checked_game_records(records: DataFrame) -> DataFrame:
     """Non-blank game bodies with their check struct in column ``r``."""
+    ship_package(records.sparkSession)
     return (records.where(~is_blank(F.col("body")))
             .withColumn("r", check_game_body(F.col("body"))))
 
 
 def checked_message_records(records: DataFrame) -> DataFrame:
     """Non-framing, non-blank message bodies with their check struct ``r``."""
+    ship_package(records.sparkSession)
     return (records.where(~is_blank(F.col("body")) & ~is_framing(F.col("body")))
             .withColumn("r", check_message_body(F.col("body"))))
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import billing, cells, players, words
 from ..operators.games import END, MOVE, SPECIAL, START
+from ..session import ship_package
 
 GAME_STATE_OUTPUT = ("game_id long, user_id string, points long, last_action int, "
                      "specials_used long, is_open boolean")
@@ -97,6 +98,7 @@ def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
     without new rows, and ``open_expiry_ms`` expires abandoned open games.
     Both default to keeping state, which keeps late rows exact.
     """
+    ship_package(events.sparkSession)
     rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")).select(
         "game_id", "user_id", "seq", "action_type", "action_number", "points_added")
     timeout = (GroupStateTimeout.ProcessingTimeTimeout if (ended_retention_ms or open_expiry_ms)
@@ -130,6 +132,7 @@ def _overlap_updater(key, batches, state):
 def stream_overlapping_games(events: DataFrame) -> DataFrame:
     """Alerts for starts by players who already have an open game; each start
     is judged by the log before it, so alerts are final (append mode)."""
+    ship_package(events.sparkSession)
     rows = events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
                         & F.col("has_action") & F.col("action_type").isin(START, END)).select(
         "user_id", "seq", "game_id", "action_type")
@@ -208,6 +211,7 @@ def _rule_updater(key, batches, state):
 def stream_rule_violations(events: DataFrame) -> DataFrame:
     """Added (``active``) and withdrawn alerts per micro-batch. Each game keeps
     its rows so that a late row can confirm or refute earlier verdicts."""
+    ship_package(events.sparkSession)
     rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")
                         & F.col("action_number").isNotNull()).select("game_id", *RULE_COLUMNS)
     return rows.groupBy("game_id").applyInPandasWithState(
@@ -233,6 +237,7 @@ def land_records_batch(landed_path: str, quarantine_path: str):
 def stream_ingest_game_records(records: DataFrame, landed_path: str, quarantine_path: str,
                                checkpoint: str, available_now: bool = True):
     """Land arriving record files continuously; returns the streaming query."""
+    ship_package(records.sparkSession)
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(land_records_batch(landed_path, quarantine_path)))
     if available_now:
