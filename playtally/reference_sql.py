@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the reports whose result SQL can state.
+"""Reference SQL (DuckDB dialect) of the reports whose result can be stated in SQL.
 
 Each ``.sql`` file sits in a ``sql`` folder beside the module that computes
 the report and is named after the report. The SQL reads the landed tables
