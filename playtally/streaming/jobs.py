@@ -96,7 +96,10 @@ def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
     is kept (points, last number, specials, the ended flag and the last
     seq); ``ended_retention_ms`` frees it after that much processing time
     without new rows, and ``open_expiry_ms`` expires abandoned open games.
-    Both default to keeping state, which keeps late rows exact.
+    Both default to keeping state, which keeps late rows exact. Expiry needs
+    a continuous (processing-time) trigger: with a timeout configured Spark
+    keeps running empty batches to check it, so an ``availableNow`` run
+    would not finish.
     """
     ship_package(events.sparkSession)
     rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")).select(

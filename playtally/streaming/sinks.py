@@ -19,10 +19,17 @@ def write_batch(path: str):
     return write
 
 
+def _has_processing_time_timeout(stream: DataFrame) -> bool:
+    plan = stream._jdf.queryExecution().logical().toString()
+    return "ProcessingTimeTimeout" in plan
+
+
 def run_stream(stream: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "update",
                available_now: bool = True, query_name: str | None = None):
     """Start ``stream`` into a change log; with ``available_now`` process what
     is there now, then stop. Returns the finished (or running) query."""
+    if available_now and _has_processing_time_timeout(stream):
+        raise ValueError("state expiry needs a continuous trigger; use available_now=False")
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch(sink_path)))

@@ -106,3 +106,13 @@ def test_stream_sender_bills_equal_batch_after_every_micro_batch(spark, tmp):
         want = billing.sender_bills(flatten_messages(spark.createDataFrame(seen, MESSAGES_SCHEMA)))
         assert bag(now) == bag(want.select(*now.columns))
     assert now.first().amount == Decimal("7.98")
+
+
+
+def test_expiry_with_an_available_now_run_is_refused(spark, tmp):
+    import pytest
+    inbox = os.path.join(tmp, "inbox")
+    _write_batch(spark, inbox, BATCHES[0])
+    stream = jobs.stream_game_states(sources.game_action_stream(spark, inbox), ended_retention_ms=1000)
+    with pytest.raises(ValueError):
+        sinks.run_stream(stream, os.path.join(tmp, "sink"), os.path.join(tmp, "ckpt"))
