@@ -1,12 +1,10 @@
 """Reply links, reply threads and reply communities.
 
 Threads follow parent links to a root with pointer doubling: every round
-joins each message with its current ancestor and jumps to that ancestor's
-ancestor, so a chain of length L takes about log2(L) rounds. Communities
-are connected components of the user reply graph by min-label
-propagation, each round also jumping labels through labels. Every round
-is checkpointed to keep lineage short; the loop stops when a round
-changes nothing (a scalar count per round, never the data itself).
+joins each unfinished message with its current ancestor and jumps to that
+ancestor's ancestor, so a chain of length L takes about log2(L) rounds.
+Communities are the connected components of the user reply graph. The rows of
+every round are stored, never collected.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import stored
 from .common import distinct_by
-
-MAX_ROUNDS = 64
+from .components import connected_components
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
@@ -47,28 +44,27 @@ def _parent_edges(messages: DataFrame) -> DataFrame:
     return unique_messages(messages).select("message_id", "user_id").join(links, "message_id", "left")
 
 
-def reply_threads(messages: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Root and depth of every message by pointer doubling over parent links."""
-    spark = messages.sparkSession
-    checkpoint_dir(spark)
-    nodes = _parent_edges(messages).select(
-        "message_id",
-        F.coalesce("parent", "message_id").alias("ptr"),
-        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("depth"),
-        F.col("parent").isNull().alias("done")).checkpoint()
-    for _ in range(max_rounds):
-        active = nodes.where(~F.col("done")).count()
-        if active == 0:
-            return nodes.select("message_id", F.col("ptr").alias("root_id"), "depth")
-        hop = nodes.select(F.col("message_id").alias("_id"), F.col("ptr").alias("_ptr"),
-                           F.col("depth").alias("_depth"), F.col("done").alias("_done"))
-        pending = nodes.where(~F.col("done"))
-        moved = (pending.join(hop, pending.ptr == hop._id)
-                 .select("message_id", F.col("_ptr").alias("ptr"),
-                         (F.col("depth") + F.col("_depth")).alias("depth"),
-                         F.col("_done").alias("done")))
-        nodes = nodes.where(F.col("done")).unionByName(moved).checkpoint()
-    raise RuntimeError(f"reply threads did not converge in {max_rounds} rounds")
+def reply_threads(messages: DataFrame) -> DataFrame:
+    """Root and depth of every message by pointer doubling over parent links.
+
+    Each round rereads only the messages that have not reached their root yet;
+    finished ones are written once and left alone."""
+    nodes = stored(_parent_edges(messages).select(
+        "message_id", F.coalesce("parent", "message_id").alias("ptr"),
+        F.col("parent").isNotNull().cast("long").alias("depth"),
+        F.col("parent").isNull().alias("done")), "threads")
+    finished, pending = nodes.where("done"), nodes.where("not done")
+    while not pending.isEmpty():
+        hop = finished.unionByName(pending).select(
+            F.col("message_id").alias("ptr"), F.col("ptr").alias("_ptr"),
+            F.col("depth").alias("_depth"), F.col("done").alias("_done"))
+        moved = stored(pending.join(hop, "ptr").select(
+            "message_id", F.col("_ptr").alias("ptr"),
+            (F.col("depth") + F.col("_depth")).alias("depth"),
+            F.col("_done").alias("done")), "threads")
+        finished = finished.unionByName(moved.where("done"))
+        pending = moved.where("not done")
+    return finished.select("message_id", F.col("ptr").alias("root_id"), "depth")
 
 
 def reply_thread_sizes(messages: DataFrame) -> DataFrame:
@@ -90,29 +86,12 @@ def user_reply_edges(messages: DataFrame) -> DataFrame:
                         F.greatest("user_id", "parent_user_id").alias("b")).distinct()
 
 
-def reply_communities(messages: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reply_communities(messages: DataFrame) -> DataFrame:
     """Connected components of the reply graph, labelled by their smallest user."""
-    spark = messages.sparkSession
-    checkpoint_dir(spark)
-    edges = user_reply_edges(messages).checkpoint()
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_edges = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "_l"), "v")
-                     .groupBy("u").agg(F.min("_l").alias("_cand")))
-        jumped = labels.join(labels.select(F.col("u").alias("label"), F.col("label").alias("_jump")),
-                             "label", "left")
-        new = (jumped.join(via_edges, "u", "left")
-               .select("u", F.least("label", "_jump", "_cand").alias("new_label"), "label"))
-        new = new.checkpoint()
-        changed = new.where(F.col("new_label") != F.col("label")).count()
-        labels = new.select("u", F.col("new_label").alias("label"))
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select(
-                F.col("u").alias("user_id"), F.col("label").alias("community"), "size")
-    raise RuntimeError(f"reply communities did not converge in {max_rounds} rounds")
+    found = stored(connected_components(user_reply_edges(messages), "a", "b"), "communities")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("community"), "size")
 
 
 def reply_latency(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,6 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/scratch-{uuid.uuid4().hex}/{name}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and return it reread.
+
+    The result has no lineage to recompute after a lost executor, every later
+    use reads the same rows, and the planner sees the real size of the files
+    instead of an estimate that grows with each step of an iteration."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 

@@ -60,3 +60,19 @@ def test_communities_are_connected_components(spark):
         for u in comp:
             seen[u] = (min(comp), len(comp))
     assert got == seen
+
+
+def test_communities_join_a_long_chain_with_its_smallest_user_at_the_end(spark):
+    names = [f"u{9999 - i}" for i in range(1000)]
+    rows = [(i, name, "public", "all", i - 1 if i else None, "t") for i, name in enumerate(names)]
+    got = {tuple(r) for r in replies.reply_communities(message_log(spark, rows)).collect()}
+    assert got == {(name, "u9000", 1000) for name in names}
+
+
+def test_thread_of_a_hundred_thousand_messages(spark):
+    ids = spark.range(100_000)
+    log = ids.selectExpr("id as message_id", "'u1' as user_id", "'public' as status",
+                         "nullif(id, 0) - 1 as in_response_to")
+    got = replies.reply_threads(log).selectExpr(
+        "count(*)", "max(root_id)", "max(depth)", "count_if(depth = message_id)").first()
+    assert tuple(got) == (100_000, 0, 99_999, 100_000)
