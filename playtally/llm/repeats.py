@@ -6,13 +6,14 @@ with a smaller id. All such strings of all documents are compared, in suffix ord
 1. Every string belongs to the place with the smallest hash of 16 bytes inside it.
    Equal strings have equal places, so a hash that only one document has rules out all
    strings around it. Only the hashes travel.
-2. The remaining strings travel with their text to the bucket of their hash. There the
+2. The stretches of text around shared hashes travel to the bucket of their hash. Equal
+   stretches are settled by lookup. Where stretches with the same hash differ, their
    suffixes are sorted by their first ``length`` bytes, ties by document. The longest
    previous factor of a suffix comes from its previous or next smaller position; cut at
    ``length`` bytes it is full exactly if the head of its run of ties is from an
    earlier document.
 
-Both steps run on small groups of documents first, and a hash or string leaves its
+Both steps run on small groups of documents first, and a hash or stretch leaves its
 group once at most, however many documents share it. Buckets have a fixed mean size.
 
 Edge cases: a null text is empty; a document with a null id neither loses anything nor
@@ -36,6 +37,8 @@ LENGTH, GRAM = 50, 16
 #: Bytes of text whose strings are sorted together, in a task's first pass and on average in a bucket.
 BLOCK = 4 << 20
 LOW32 = np.uint64(0xFFFFFFFF)
+#: What travels with a stretch of text to its bucket; each is packed on its own, as it compresses best.
+STRETCH = {"owners": np.int64, "keys": np.uint32, "sizes": np.uint32, "counts": np.uint32}
 
 
 def string_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,118 +100,158 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows in groups of about ``BLOCK`` bytes of text."""
     for batch in batches:
-        filled = batch["text"].str.len().fillna(0).cumsum() // BLOCK
+        filled = batch["text"].str.len().cumsum() // BLOCK
         for _, block in batch.groupby(filled.astype("int64"), sort=False):
             yield block
 
 
-def _shared_hashes(documents: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``doc_id, hash`` of the runs whose hash occurs in several documents."""
+def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each hash in the upper half, its lower bits in the lower half. Buckets hold
+    a fixed number of hashes on average, so 32 bits tell them apart equally well at any size."""
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | hashes & LOW32
+
+
+def _shared_keys(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+    """``doc_id, key`` of the runs of strings whose key occurs in several documents."""
     #: What a pair tells its bucket: alone so far, first of several, or settled already.
     alone, several, settled = 0, 1, 2
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches):
-            owners, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-            for doc_id, text in zip(block["doc_id"], block["text"]):
-                found = np.unique(string_runs(np.frombuffer((text or "").encode(), np.uint8), length)[2])
-                hashes.append(found)
-                owners.append(np.full(len(found), doc_id, np.int64))
-            owner, found = np.concatenate(owners), np.concatenate(hashes)
-            order = np.lexsort((owner, found))
-            owner, found = owner[order], found[order]
-            same = found[1:] == found[:-1]
+            found = [np.unique(_keys(string_runs(np.frombuffer(text.encode(), np.uint8), length)[2], buckets))
+                     for text in block["text"]]
+            owner, key = np.repeat(block["doc_id"].to_numpy(), [len(k) for k in found]), np.concatenate(found)
+            order = np.lexsort((owner, key))
+            owner, key = owner[order], key[order]
+            same = key[1:] == key[:-1]
             state = np.where(np.append(False, same), settled, np.where(np.append(same, False), several, alone))
-            state = state[:len(found)].astype(np.uint8)
-            bucket = np.where(state == settled, owner.view(np.uint64), found >> np.uint64(20)) % np.uint64(buckets)
-            yield _packed(bucket.astype(np.int64), {"hashes": found, "owners": owner, "states": state})
+            state = state[:len(key)].astype(np.uint8)
+            bucket = np.where(state == settled, owner % buckets, (key >> np.uint64(32)).astype(np.int64))
+            order = np.lexsort((owner, bucket))
+            yield _packed(bucket[order], {
+                "keys": (key & LOW32).astype(np.uint32)[order], "owners": owner[order], "states": state[order],
+                "homes": np.where(state == settled, key >> np.uint64(32), 0).astype(np.uint32)[order]})
 
     def shared(group: pd.DataFrame) -> pd.DataFrame:
-        found = np.frombuffer(b"".join(group["hashes"]), np.uint64)
-        owner = np.frombuffer(b"".join(group["owners"]), np.int64)
-        state = np.frombuffer(b"".join(group["states"]), np.uint8)
-        _, place = np.unique(found, return_inverse=True)
+        kinds = {"keys": np.uint32, "owners": np.int64, "states": np.uint8, "homes": np.uint32}
+        key, owner, state, home = (np.frombuffer(b"".join(group[name]), kind) for name, kind in kinds.items())
+        done = state == settled
+        _, place = np.unique(np.where(done, LOW32 + np.uint64(1), key), return_inverse=True)
         weight = np.bincount(place, np.where(state == several, 2, state == alone))
-        keep = (state == settled) | (weight[place] > 1)
-        return pd.DataFrame({"doc_id": owner[keep], "hash": found[keep].view(np.int64)})
+        keep = done | (weight[place] > 1)
+        home = np.where(done, home, group["bucket"].iloc[0]).astype(np.int64)
+        return pd.DataFrame({"doc_id": owner[keep], "key": (home << 32 | key)[keep]})
 
-    packed = documents.mapInPandas(pairs, "bucket long, hashes binary, owners binary, states binary")
-    return packed.groupBy("bucket").applyInPandas(shared, "doc_id long, hash long")
+    packed = documents.mapInPandas(pairs, "bucket long, keys binary, owners binary, states binary, homes binary")
+    return packed.groupBy("bucket").applyInPandas(shared, "doc_id long, key long")
 
 
 def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One row per bucket, holding its part of each column as bytes."""
-    order = np.argsort(bucket, kind="stable")
-    names, at = np.unique(bucket[order], return_index=True)
-    at = [*at.tolist(), len(bucket)]
-    rows = {"bucket": names}
-    for name, values in columns.items():
-        values = values[order]
-        rows[name] = [values[a:b].tobytes() for a, b in zip(at, at[1:])]
-    return pd.DataFrame(rows)
+    """One row per bucket with its part of each column as bytes; ``bucket`` is sorted."""
+    names, at = np.unique(bucket, return_index=True)
+    parts = list(zip(at.tolist(), [*at[1:].tolist(), len(bucket)]))
+    return pd.DataFrame({"bucket": names} | {
+        name: [values[a:b].tobytes() for a, b in parts] for name, values in columns.items()})
+
+
+def merged(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
+    """``doc_id, start, stop`` with overlapping and touching spans of a document joined."""
+    order = np.lexsort((start, owner))
+    owner, start, stop = owner[order], start[order], stop[order]
+    # Documents one behind the other on a single line, so that one running maximum serves all.
+    shift = np.cumsum(np.append(0, np.diff(owner) != 0)[:len(owner)]) * (int(stop.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(stop + shift)
+    head = np.append(True, (start + shift)[1:] > reach[:-1])[:len(owner)]
+    last = np.append(np.flatnonzero(head)[1:] - 1, len(owner) - 1)[:head.sum()]
+    return pd.DataFrame({"doc_id": owner[head], "start": start[head], "stop": (reach - shift)[last]})
+
+
+def _settle(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Split stretches (``doc_id, starts, key, text``) into spans that are settled because an
+    earlier document has the same stretch, and one row for each different stretch."""
+    first = rows.groupby("text", sort=False)["doc_id"].transform("min")
+    late = rows[rows["doc_id"] > first]
+    return _spans(late["doc_id"], late["starts"], np.zeros(len(late), np.int64), late["text"].str.len()), \
+        rows[rows["doc_id"] == first].drop_duplicates("text")
+
+
+def _spans(owners: pd.Series, starts: pd.Series, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """Spans from ``begin`` to ``end`` after every place where the stretches start."""
+    places = [np.frombuffer(x, np.int32) for x in starts]
+    counts = [len(x) for x in places]
+    place = np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int64)
+    return merged(np.repeat(owners.to_numpy(np.int64), counts), place + np.repeat(np.asarray(begin), counts),
+                  place + np.repeat(np.asarray(end), counts))
 
 
 def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFrame:
     """``doc_id, start, stop`` of byte ranges that an earlier document has too.
-    ``candidates`` has ``doc_id, text`` and the array ``hashes`` of shared runs."""
+    ``candidates`` has ``doc_id, text`` and the array ``keys`` of shared runs."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches):
-            texts, rows = [], [np.empty((4, 0), np.int64)]
-            for doc_id, text, wanted in zip(block["doc_id"], block["text"], block["hashes"]):
-                data = np.frombuffer(text.encode(), np.uint8)
-                first, count, found = string_runs(data, length)
-                keep = np.isin(found, np.asarray(wanted, np.int64).view(np.uint64))
-                first, size, found = first[keep], count[keep] + length - 1, found[keep]
-                texts += [data[a:a + n] for a, n in zip(first.tolist(), size.tolist())]
-                rows.append(np.array([np.full(len(first), doc_id), first, size, found.view(np.int64)]))
-            owner, first, size, found = np.concatenate(rows, axis=1)
-            data = np.concatenate([*texts, np.empty(0, np.uint8)])
-            if not len(data):
-                continue
-            flags = earlier_copies(data, size, owner, length)
-            begins = np.cumsum(size) - size
-            yield _spans(flags, begins, owner, first, length).assign(
-                bucket=lambda x: x["doc_id"] % buckets, found=0, text=None)
-            ends = begins + size - length + 1
-            opened = np.zeros(len(data) + 1, np.int64)
-            opened[begins] += 1
-            opened[ends] -= 1
-            left = np.cumsum(opened)[:-1].astype(bool) & ~flags
-            a, b = _runs(left)
-            piece = np.searchsorted(begins, a, side="right") - 1
-            start = first[piece] + a - begins[piece]
-            hashed = found[piece].view(np.uint64)
-            yield pd.DataFrame({"doc_id": owner[piece], "start": start, "stop": start + b - a + length - 1,
-                                "bucket": ((hashed >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64),
-                                "found": found[piece],
-                                "text": [data[x:y + length - 1].tobytes() for x, y in zip(a.tolist(), b.tolist())]})
+            rows = []
+            for doc_id, text, wanted in zip(block["doc_id"], block["text"], block["keys"]):
+                data = text.encode()
+                first, count, found = string_runs(np.frombuffer(data, np.uint8), length)
+                key = _keys(found, buckets).view(np.int64)
+                keep = np.isin(key, wanted)
+                places: dict[bytes, list[int]] = {}
+                keys = {}
+                for at, n, k in zip(first[keep].tolist(), count[keep].tolist(), key[keep].tolist()):
+                    part = data[at:at + n + length - 1]
+                    places.setdefault(part, []).append(at)
+                    keys[part] = k
+                rows += [(doc_id, np.array(at, np.int32).tobytes(), keys[part], part) for part, at in places.items()]
+            done, rest = _settle(pd.DataFrame(rows, columns=["doc_id", "starts", "key", "text"]))
+            if len(done):
+                done = done.sort_values("doc_id", key=lambda x: x % buckets, kind="stable")
+                yield _packed((done["doc_id"] % buckets).to_numpy(), {"spans": done.to_numpy(np.int64)})
+            if len(rest):
+                rest = rest.sort_values("key", kind="stable")
+                values = [rest["doc_id"], rest["key"] & 0xFFFFFFFF, rest["text"].str.len(), rest["starts"].str.len() // 4]
+                packed = _packed((rest["key"] // (1 << 32)).to_numpy(np.int64), {
+                    name: v.to_numpy(np.int64).astype(kind) for (name, kind), v in zip(STRETCH.items(), values)})
+                ends = np.cumsum(packed["keys"].str.len() // 4).tolist()
+                parts = list(zip([0, *ends], ends))
+                yield packed.assign(texts=[b"".join(rest["text"].iloc[a:b]) for a, b in parts],
+                                    starts=[b"".join(rest["starts"].iloc[a:b]) for a, b in parts])
+
+    columns = ["bucket", "spans", "texts", "starts", *STRETCH]
+
+    def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in stretches(batches):
+            yield rows.reindex(columns=columns).astype(object).where(lambda x: x.notna(), None).astype({"bucket": np.int64})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        known = group["text"].isna()
-        rest = group[~known]
-        done = group.loc[known, ["doc_id", "start", "stop"]]
-        if rest.empty:
-            return done
-        data = np.frombuffer(b"".join(rest["text"]), np.uint8)
-        size = (rest["stop"] - rest["start"]).to_numpy()
-        flags = earlier_copies(data, size, rest["doc_id"].to_numpy(), length)
-        found = _spans(flags, np.cumsum(size) - size, rest["doc_id"].to_numpy(), rest["start"].to_numpy(), length)
-        return pd.concat([done, found])
+        known = np.frombuffer(b"".join(group["spans"].dropna()), np.int64).reshape(-1, 3)
+        packed = group[group["spans"].isna()]
+        owner, key, size, count = (np.frombuffer(b"".join(packed[n]), kind) for n, kind in STRETCH.items())
+        texts, starts = b"".join(packed["texts"]), b"".join(packed["starts"])
+        cut = lambda data, sizes: [data[b - n:b] for b, n in zip(np.cumsum(sizes, dtype=np.int64).tolist(), sizes.tolist())]
+        done, rest = _settle(pd.DataFrame({"doc_id": owner, "key": key.astype(np.int64), "text": cut(texts, size),
+                                           "starts": cut(starts, 4 * count)}))
+        spans = [pd.DataFrame(known, columns=["doc_id", "start", "stop"]), done]
+        rest = rest[rest.duplicated("key", keep=False)].sort_values("key", kind="stable")
+        size = rest["text"].str.len().to_numpy(np.int64)
+        part = np.cumsum(size) // BLOCK
+        part = rest.assign(part=part).groupby("key")["part"].transform("min").to_numpy()
+        for _, some in rest.groupby(part):
+            size = some["text"].str.len().to_numpy(np.int64)
+            flags = earlier_copies(np.frombuffer(b"".join(some["text"]), np.uint8), size, some["doc_id"].to_numpy(), length)
+            a, b = _runs(flags)
+            begins = np.cumsum(size) - size
+            piece = np.searchsorted(begins, a, side="right") - 1
+            found = some.iloc[piece]
+            spans.append(_spans(found["doc_id"], found["starts"], a - begins[piece], b - begins[piece] + length - 1))
+        spans = pd.concat(spans)
+        return merged(*(spans[c].to_numpy(np.int64) for c in ("doc_id", "start", "stop")))
 
     sent = candidates.mapInPandas(
-        pieces, "doc_id long, start long, stop long, bucket long, found long, text binary")
+        complete, "bucket long, " + ", ".join(f"{name} binary" for name in columns[1:]))
     return sent.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, stop long")
 
 
-def _spans(flags: np.ndarray, begins: np.ndarray, owner: np.ndarray, first: np.ndarray, length: int) -> pd.DataFrame:
-    """Byte ranges in their documents that the flagged strings cover."""
-    a, b = _runs(flags)
-    piece = np.searchsorted(begins, a, side="right") - 1
-    start = first[piece] + a - begins[piece]
-    return pd.DataFrame({"doc_id": owner[piece], "start": start, "stop": start + b - a + length - 1})
-
-
 def kept_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[int, int, list[dict]]:
     """Bytes and maximal runs covered by the spans, and the ranges between them."""
     order = np.argsort(starts, kind="stable")
@@ -220,15 +263,14 @@ def kept_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[int, int, list[d
 
 
 def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``repeated_in, n_removed, n_spans`` and the byte ranges to keep, of documents that lose any."""
+    """``repeated_in, n_removed, n_spans`` and the byte ranges to keep, of documents that lose any.
+    ``documents`` has ``doc_id, text`` without nulls."""
     ship_package(documents.sparkSession)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BLOCK
-    texts = texts.where("doc_id is not null")
-    shared = (_shared_hashes(texts, length, buckets).groupBy("doc_id")
-              .agg(F.collect_list("hash").alias("hashes")))
-    spans = _repeated_spans(texts.join(shared, "doc_id").select("doc_id", "text", "hashes"), length, buckets)
+    shared = (_shared_keys(documents, length, buckets).groupBy("doc_id")
+              .agg(F.collect_list("key").alias("keys")))
+    spans = _repeated_spans(documents.join(shared, "doc_id").select("doc_id", "text", "keys"), length, buckets)
 
     @F.pandas_udf("n_removed long, n_spans long, ranges array<struct<at: int, size: int>>")
     def ranges(starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
@@ -237,7 +279,7 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     removed = (spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("s"))
                .select(F.col("doc_id").alias("repeated_in"), ranges("s.start", "s.stop").alias("r")))
-    return stored(removed.select("repeated_in", "r.*"), "removed")
+    return removed.select("repeated_in", "r.*")
 
 
 def _kept() -> F.Column:
@@ -247,10 +289,16 @@ def _kept() -> F.Column:
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the remaining bytes, per document."""
-    removed, none = repeated_ranges(documents, length), F.lit(0).cast("long")
-    return documents.select("doc_id", "text").join(removed, F.col("doc_id") == F.col("repeated_in"), "left").select(
-        "doc_id", F.coalesce(F.octet_length("text").cast("long"), none).alias("n_bytes"),
+    """``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the remaining bytes, per document.
+
+    The texts are dealt out by id once, for the search and for the final cut."""
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    named, none = rows.where("doc_id is not null"), F.lit(0).cast("long")
+    removed = repeated_ranges(named, length)
+    cut = named.join(removed, F.col("doc_id") == F.col("repeated_in"), "left")
+    nameless = rows.where("doc_id is null")
+    return cut.unionByName(nameless, allowMissingColumns=True).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         _kept().alias("kept"))
 
@@ -258,7 +306,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated passages cut out of their texts. A character that a cut
     splits goes as a whole; ``n_chars``, if present, is counted anew."""
-    removed = repeated_ranges(documents, length)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    removed = stored(repeated_ranges(texts, length), "removed")
 
     @F.pandas_udf("string")
     def decoded(kept: pd.Series) -> pd.Series:
