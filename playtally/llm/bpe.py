@@ -42,7 +42,7 @@ WORD_START = re.compile(rb"(?<=[!-~]) (?=[A-Za-z])")
 #: Letters up to here have had their classes since early Unicode, so both libraries split alike.
 LATIN = re.compile("[\t\n\r -~¡-ɏ]*")
 #: Bytes of text remembered by a task before it starts afresh; bounds memory only.
-REMEMBERED = 64 << 20
+REMEMBERED = 8 << 20
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -100,7 +100,7 @@ class ChunkCodec:
                 self.known, self.size = {}, 0
             ids = self._ids(segment.decode())
             back = self.tokenizer.decode(ids, skip_special_tokens=False).encode()
-            found = self.known[segment] = (np.array(ids, "<u4").tobytes(), back)
+            found = self.known[segment] = (np.array(ids, "<u4").tobytes(), segment if back == segment else back)
             self.size += len(segment)
         return found
 

@@ -79,7 +79,7 @@ def chained(candidates: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the WARC files in ``path``: ``file, place`` (byte offset), ``record_type,
+    """All records of the WARC files in ``path``: ``file, record_type,
     record_id, url, refers_to, digest, payload_bytes`` and ``payload`` (null for a revisit)."""
     pieces = spark.read.text(path, lineSep=MAGIC).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
@@ -96,23 +96,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     reached = chained(candidates).withColumn("_real", F.lit(True))
     owned = running_aggregate(placed.where("place > 0").join(reached, ["file", "place"], "left"), ["file"], ["seq"],
                               F.col("block"), F.when(F.col("_real"), F.col("place")), "record", how="max")
+    owned = stored(owned.select("file", "seq", "record"), "owners")
     parts = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    owned = stored(owned.select("file", "seq", "record").join(parts, ["file", "record"], "left"), "owners")
-    texts = pieces.select("seq", "value").join(owned, "seq")
-    cut = (texts.where("parts is not null").groupBy("file", "record")
+    # Most pieces are whole records; only the others have to be looked up and put together.
+    partial = stored(owned.join(parts, ["file", "record"]).select("seq", "record").unionByName(
+        placed.where("place = 0").select("seq", F.lit(None).cast("long").alias("record"))), "partial")
+    cut = (pieces.select("file", "seq", "value").join(partial.where("record is not null"), "seq").groupBy("file", "record")
            .agg(F.sort_array(F.collect_list(F.struct("seq", "value"))).alias("all"))
-           .select("file", "record", F.array_join("all.value", MAGIC).alias("value")))
-    records = texts.where("parts is null").select("file", "record", "value").unionByName(cut)
+           .select("file", F.array_join("all.value", MAGIC).alias("value")))
+    records = (pieces.select("file", "seq", "value").join(partial.select("seq"), "seq", "left_anti")
+               .select("file", "value").unionByName(cut))
     head = F.substring_index("value", BREAK, 1)
     after = lambda text, first: F.substring(text, F.length(first) + len(BREAK) + 1, F.length(text))
-    records = records.select("file", (F.col("record") - len(MAGIC)).alias("place"), head.alias("head"),
-                             after("value", head).alias("block"))
+    records = records.select("file", head.alias("head"), after("value", head).alias("block"))
     http = F.substring_index("block", BREAK, 1)
     records = records.withColumns({"http": http, "rest": after("block", http)})
     kind = F.lower(_field("WARC-Type"))
     payload = F.when(kind != "revisit", F.substring("rest", F.lit(1), F.length("rest") - len(BREAK)))
     return records.select(
-        "file", "place", kind.alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
+        "file", kind.alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
         _field("WARC-Target-URI").alias("url"), _field("WARC-Refers-To").alias("refers_to"),
         F.regexp_replace(_field("WARC-Payload-Digest"), "^sha256:", "").alias("digest"),
         _field("Content-Length", "http").cast("long").alias("payload_bytes"), payload.alias("payload"))
