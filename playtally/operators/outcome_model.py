@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .games import END, MOVE, SPECIAL, START
 from .sequence import GAME_ORDER, numbered_game_rows, running_aggregate
 
@@ -59,8 +60,8 @@ def _split(game_id) -> F.Column:
 def outcome_from_opening(events: DataFrame, opening: int = OPENING_ACTIONS) -> DataFrame:
     """``game_id, finished, won, split, p_win`` for every game with an action
     number: the model's chance of a WIN from the opening alone."""
-    feats = opening_features(events, opening).withColumn(
-        "split", F.when(F.col("finished"), _split(F.col("game_id"))).otherwise("unfinished"))
+    feats = stored(opening_features(events, opening).withColumn(
+        "split", F.when(F.col("finished"), _split(F.col("game_id"))).otherwise("unfinished")), "openings")
     train = feats.where(F.col("split") == "train").withColumn("label", F.col("won").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),

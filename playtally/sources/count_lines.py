@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COUNT = r"^[+-]?[0-9]+$"
+_COUNT = r"^[+-]?[0-9]+\z"
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:

@@ -224,16 +224,17 @@ def stream_rule_violations(events: DataFrame) -> DataFrame:
 
 def land_records_batch(landed_path: str, quarantine_path: str):
     """``foreachBatch`` function landing a batch of raw game records: accepted
-    rows and rejected bodies go to per-batch folders, so a replayed batch
-    overwrites its own output and every body lands exactly once."""
-    from ..sources.records import game_record_rejects, land_game_records
+    rows and rejected bodies, each with its reason, go to per-batch folders, so a
+    replayed batch overwrites its own output and every body lands exactly once.
+    The batch is checked once for both."""
+    from ..sources.records import GAME_MEMBERS, accepted_rows, checked_game_records, rejected_rows, with_game_reason
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        land_game_records(batch).write.mode("overwrite").parquet(f"{landed_path}/batch_id={batch_id}")
-        game_record_rejects(batch).write.mode("overwrite").parquet(
+        checked = with_game_reason(checked_game_records(batch)).persist()
+        accepted_rows(checked, GAME_MEMBERS).write.mode("overwrite").parquet(f"{landed_path}/batch_id={batch_id}")
+        rejected_rows(checked, keep_body=True).write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}")
-        batch.unpersist()
+        checked.unpersist()
     return land
 
 
