@@ -5,9 +5,10 @@ with the smallest id as ``response``, the others as ``revisit`` records that ref
 
 Reading splits files at the magic bytes that start a record, within a file as well. The
 bytes may also stand inside a payload, so every piece is only a candidate: it names the
-place where its successor must start. Pointer jumping from the start of each file, which
-doubles its stride every round, keeps the places on the chain; the other pieces are put
-back into the payload that they were cut from.
+place where its successor must start. Runs of pieces that each end where they should are
+one step of the chain. Pointer jumping from the start of each file, which doubles its
+stride every round, keeps what the chain reaches; the other pieces are put back into the
+payload that they were cut from.
 
 Edge cases: a null page is an empty payload; a null id or URL is written empty and read
 back as null; control characters in URLs are escaped; archives without records give an
@@ -78,6 +79,17 @@ def chained(candidates: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(onward, ["file", "next"]).select("file", "place", F.col("_next").alias("next")), "jumps")
 
 
+def _next_jumps(jumps: DataFrame) -> DataFrame:
+    """``file, place, next`` with ``next`` moved on to the first jump at or after it; null if none is left.
+
+    Scans each file backwards, so that the last jump seen is the nearest one ahead."""
+    none = F.lit(None).cast("long")
+    events = (jumps.select("file", (-F.col("place")).alias("at"), (-F.col("place")).alias("stop"), none.alias("place"))
+              .unionByName(jumps.select("file", (-F.col("next")).alias("at"), none.alias("stop"), "place")))
+    ahead = running_aggregate(events, ["file"], ["at", "place"], F.shiftright("at", 28), F.col("stop"), "_ahead", how="max")
+    return stored(ahead.where("place is not null").select("file", "place", (-F.col("_ahead")).alias("next")), "next-jumps")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All records of the WARC files in ``path``: ``file, record_type,
     record_id, url, refers_to, digest, payload_bytes`` and ``payload`` (null for a revisit)."""
@@ -92,14 +104,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     placed = running_aggregate(pieces.select("file", "block", "seq", "bytes", "step"), ["file"], ["seq"],
                                F.col("block"), F.col("bytes"), "end").drop("_bucket")
     placed = stored(placed.withColumn("place", F.col("end") - F.col("bytes")), "places")
-    candidates = placed.where("place > 0").select("file", "place", (F.col("place") + F.col("step")).alias("next"))
-    reached = chained(candidates).withColumn("_real", F.lit(True))
-    owned = running_aggregate(placed.where("place > 0").join(reached, ["file", "place"], "left"), ["file"], ["seq"],
-                              F.col("block"), F.when(F.col("_real"), F.col("place")), "record", how="max")
-    owned = stored(owned.select("file", "seq", "record"), "owners")
-    parts = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    # Most pieces are whole records; only the others have to be looked up and put together.
-    partial = stored(owned.join(parts, ["file", "record"]).select("seq", "record").unionByName(
+    # A piece as long as its own header says ends where the next one starts. Only the others,
+    # where the chain jumps over false starts, are nodes of the graph that the pointers cross.
+    jumps = placed.where("place > 0 and not (step <=> bytes)").select("file", "place", (F.col("place") + F.col("step")).alias("next"))
+    landings = placed.select("file", F.col("place").alias("next"), F.lit(True).alias("_found"))
+    jumps = stored(jumps.join(landings, ["file", "next"], "left").select(
+        "file", "place", F.when(F.col("_found"), F.col("next")).alias("next")), "long-records")
+    real = chained(_next_jumps(jumps)).join(jumps, ["file", "place"]).select(
+        "file", "place", F.struct("place", F.coalesce("next", F.lit(1 << 62)).alias("next")).alias("span"))
+    real = stored(real, "real")
+    # Pieces inside the span of such a record belong to its payload; most files have none.
+    spanned = placed.join(real.select("file").distinct(), "file", "left_semi").join(real, ["file", "place"], "left")
+    owned = running_aggregate(spanned, ["file"], ["seq"], F.col("block"), F.col("span"), "owner", how="max")
+    partial = stored(owned.where("place < owner.next").select("seq", F.col("owner.place").alias("record")).unionByName(
         placed.where("place = 0").select("seq", F.lit(None).cast("long").alias("record"))), "partial")
     cut = (pieces.select("file", "seq", "value").join(partial.where("record is not null"), "seq").groupBy("file", "record")
            .agg(F.sort_array(F.collect_list(F.struct("seq", "value"))).alias("all"))

@@ -13,7 +13,8 @@ def test_archives_give_back_every_page(spark, tmp, compression):
     """The payloads with record headers inside are made up to mislead the reader."""
     trap = "x WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n" + "é" * 60
     pages = [(1, "u", None), (2, "a b\r\nWARC/1.1\r\n", trap), (3, None, trap), (4, "u", ""), (5, "u", "y" * 99),
-             (6, "u", "y" * 99), (7, "u", trap + "\r\n\r\n"), (None, "u", "lost")]
+             (6, "u", "y" * 99), (7, "u", trap + "\r\n\r\n"), (8, "u", trap[:trap.index("abcde") + 5]), (9, "u", trap * 3),
+             (None, "u", "lost")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
     warc.write_archive(table, tmp + "/archive", compression=compression)
     got = {r.page_id: tuple(r)[1:] for r in warc.page_records(spark, tmp + "/archive").collect()}
