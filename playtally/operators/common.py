@@ -162,19 +162,3 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
     else:
         result = F.greatest(F.col("_carry"), within)
     return joined.withColumn(out, result).drop("_value", "_carry")
-
-
-def previous_in_order(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                      value: str, out: str) -> DataFrame:
-    """The previous row's ``value`` in each key's ``order`` (null for the first
-    row), computed per bucket with the last value of the preceding bucket
-    carried over. ``value`` must be non-decreasing along ``order``."""
-    staged = _with_bucket(df, bucket)
-    last = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_last"))
-    carried = last.select(
-        *keys, "_bucket",
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    lagged = F.lag(value).over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    return (_join_on_keys(staged, carried, [*keys, "_bucket"])
-            .withColumn(out, F.coalesce(lagged, F.col("_carry")))
-            .drop("_carry"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .games import END, MOVE, SPECIAL, START
-from .sequence import GAME_ORDER, numbered_game_rows, running_aggregate
+from .sequence import in_game, numbered_game_rows
 
 OPENING_ACTIONS = 8
 HOLDOUT_BUCKETS = 5
@@ -32,8 +32,7 @@ FEATURES = ["points_open", "abs_points_open", "moves_open", "specials_open", "ma
 def opening_features(events: DataFrame, opening: int = OPENING_ACTIONS) -> DataFrame:
     """Per game: features of its first ``opening`` actions, finished flag and label."""
     rows = numbered_game_rows(events, ["action_type", "points_added", "game_status"])
-    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"),
-                               F.lit(1).cast("long"), "_ordinal")
+    ranked = rows.withColumn("_ordinal", F.row_number().over(in_game()))
     t = F.col("action_type")
     delta = F.when(t.isin(START, END), F.lit(0)).otherwise(F.coalesce(F.col("points_added"), F.lit(0)))
     early = F.col("_ordinal") <= opening

@@ -1,33 +1,32 @@
 """Order-dependent game reports: running totals, positions, late rows, rule audit.
 
-"Game order" is action number, then seq. All running values go through the
-skew-safe ``running_aggregate`` so that no single game or player has to fit
-in one task.
+"Game order" is action number, then seq. A game is short, so its running values
+are plain windows over one exchange by game. A player's log grows without bound;
+running values over it go through the skew-safe ``running_aggregate``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import bucketed_distinct, previous_in_order, running_aggregate
+from .common import bucketed_distinct, running_aggregate
 from .games import END, MOVE, SPECIAL, START, outcome_rule
 
 GAME_ORDER = ["action_number", "seq"]
-# Bucket widths (as powers of two) for the running aggregates: 1024 action
-# numbers within a game, 65536 seq positions within a player's or a game's
-# log. A right shift floors like a division but never yields null, so no
-# null check is inferred on one branch of the self-join, and both branches
-# can share one scan and exchange.
-ACTION_BUCKET_BITS = 10
+# Bucket width (as a power of two) for the running aggregates: 65536 seq positions
+# within a player's or a game's log. A right shift floors like a division but never
+# yields null, so no null check is inferred on one branch of the self-join, and both
+# branches can share one scan and exchange.
 SEQ_BUCKET_BITS = 16
 BOARD_SIZE = 20
 MAX_DELTA = 20
 MIN_END_NUMBER = 9
 
 
-def _action_bucket():
-    return F.shiftright(F.col("action_number"), ACTION_BUCKET_BITS)
+def in_game():
+    """Window over a game's rows in game order."""
+    return Window.partitionBy("game_id").orderBy(*GAME_ORDER)
 
 
 def _seq_bucket():
@@ -35,12 +34,10 @@ def _seq_bucket():
 
 
 def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Game rows that have an action number, copies counted once, partitioned
-    by game and action-number bucket (column ``_bucket``)."""
+    """Game rows that have an action number, copies counted once, partitioned by game."""
     rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")
                         & F.col("action_number").isNotNull())
-    return bucketed_distinct(rows, ["game_id"], _action_bucket(),
-                             ["game_id", "action_number", *columns])
+    return rows.select("seq", "game_id", "action_number", *columns).repartition("game_id").distinct()
 
 
 def _delta():
@@ -50,8 +47,8 @@ def _delta():
 
 
 def with_running_points(rows: DataFrame) -> DataFrame:
-    return running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"), _delta(),
-                             "running_points")
+    return rows.withColumn("running_points", F.sum(_delta()).over(
+        in_game().rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
 def running_score(events: DataFrame) -> DataFrame:
@@ -64,15 +61,10 @@ def running_score(events: DataFrame) -> DataFrame:
 def action_sequence(events: DataFrame) -> DataFrame:
     """True 1-based position of each action in its game, and how many action
     numbers were skipped just before it (-1 for a repeated number)."""
-    rows = numbered_game_rows(events, [])
-    ranked = running_aggregate(rows, ["game_id"], GAME_ORDER, F.col("_bucket"),
-                               F.lit(1).cast("long"), "ordinal")
-    prev = previous_in_order(ranked, ["game_id"], GAME_ORDER, F.col("_bucket"),
-                             "action_number", "_prev_number")
-    return prev.select(
-        "seq", "game_id", "action_number", "ordinal",
-        (F.col("action_number").cast("long") - F.coalesce(F.col("_prev_number"), F.lit(0)) - 1)
-        .alias("skipped"))
+    before = F.coalesce(F.lag("action_number").over(in_game()), F.lit(0))
+    return numbered_game_rows(events, []).select(
+        "seq", "game_id", "action_number", F.row_number().over(in_game()).cast("long").alias("ordinal"),
+        (F.col("action_number").cast("long") - before - 1).alias("skipped"))
 
 
 def late_actions(events: DataFrame) -> DataFrame:
@@ -86,17 +78,10 @@ def late_actions(events: DataFrame) -> DataFrame:
             .select("seq", "game_id", "action_number", "max_earlier"))
 
 
-def _repeated_specials(rows: DataFrame) -> DataFrame:
-    """Flag special moves whose move already occurred earlier in the game."""
-    specials = rows.where((F.col("action_type") == SPECIAL) & F.col("special_move").isNotNull())
-    # Only a move used twice in a game can repeat; keeping just those pairs
-    # makes the first-use table small enough to broadcast in practice.
-    first = (specials.groupBy("game_id", "special_move")
-             .agg(F.count(F.lit(1)).alias("_uses"), F.min(F.struct(*GAME_ORDER)).alias("_first"))
-             .where(F.col("_uses") > 1).drop("_uses"))
-    return (specials.join(first, ["game_id", "special_move"])
-            .where(F.struct(*GAME_ORDER) > F.col("_first"))
-            .select("seq", F.lit(True).alias("repeated_special")))
+def _is_repeated_special():
+    """Whether a special move occurred earlier in its game already."""
+    use = F.row_number().over(Window.partitionBy("game_id", "action_type", "special_move").orderBy(*GAME_ORDER))
+    return (F.col("action_type") == SPECIAL) & F.col("special_move").isNotNull() & (use > 1)
 
 
 RULES = ("start_number", "cell_range", "delta_range", "repeated_special", "early_end",
@@ -130,8 +115,7 @@ def rule_violations(events: DataFrame) -> DataFrame:
     """One row per (action, broken rule) of the game's rules."""
     rows = with_running_points(numbered_game_rows(
         events, ["action_type", "points_added", "points", "x", "y", "special_move", "game_status"]))
-    rows = rows.join(_repeated_specials(rows), "seq", "left")
-    return (rule_checks(rows)
+    return (rule_checks(rows.withColumn("repeated_special", _is_repeated_special()))
             .select("seq", F.explode("rules").alias("rule"), "game_id", "action_number"))
 
 

@@ -4,7 +4,9 @@ Each job reads the files under ``input_path`` in parallel splits, keeps
 rejected records apart (optionally writing them with their body to
 ``rejects_path``), writes its sorted ``key<TAB>value`` lines to
 ``output_path`` (refusing existing output unless ``mode="overwrite"``) and
-returns a ``JobResult`` with the result rows and record counts.
+returns a ``JobResult`` with the result rows and record counts. Raw files are
+read and checked once: the checked records are stored below the checkpoint
+folder, and output, counts, rejects and result rows all come from there.
 Validity is decided per job from the members that job reads.
 """
 
@@ -23,10 +25,11 @@ from ..operators.players import (activity_row_use, summarize_activity, summarize
 from ..operators.words import rank_words, sender_top_words, word_counts
 from ..sinks.text import REFUSE, write_tab_lines
 from ..sources.record_files import read_record_files
-from ..sources.count_lines import read_count_files, read_count_lines
+from ..sources.count_lines import parse_count_lines, read_count_files
 from ..sources.records import (GAME_MEMBERS, MESSAGE_MEMBERS, accepted_rows,
                                checked_game_records, checked_message_records, rejected_rows,
                                with_game_reason, with_message_reason)
+from ..session import stored
 
 
 @dataclass
@@ -50,11 +53,11 @@ def _finish(checked: DataFrame, counted: Column, rejected: Column,
 
 
 def game_file_records(spark: SparkSession, input_path: str) -> DataFrame:
-    return checked_game_records(read_record_files(spark, input_path))
+    return stored(checked_game_records(read_record_files(spark, input_path)), "checked-records")
 
 
 def message_file_records(spark: SparkSession, input_path: str) -> DataFrame:
-    return checked_message_records(read_record_files(spark, input_path))
+    return stored(checked_message_records(read_record_files(spark, input_path)), "checked-records")
 
 
 def cell_histogram_counts(checked: DataFrame) -> tuple[DataFrame, Column, Column]:
@@ -190,19 +193,14 @@ def ranked_word_count_job(spark: SparkSession, input_path: str, counts_path: str
 def _land(checked: DataFrame, members, landed_path: str, quarantine_path: str,
           mode: str) -> JobResult:
     """Write accepted rows as Parquet and rejected bodies with their reason to
-    the quarantine; the checked records are persisted once so the Python
-    check runs a single time for both outputs."""
-    checked = checked.persist()
-    try:
-        landed = accepted_rows(checked, members)
-        landed.write.mode(mode).parquet(landed_path)
-        rejected_rows(checked, keep_body=True).write.mode(mode).parquet(quarantine_path)
-        counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("a"),
-                             F.count_if(F.col("reason").isNotNull()).alias("r")).first()
-    finally:
-        checked.unpersist()
-    spark = checked.sparkSession
-    return JobResult(spark.read.parquet(landed_path), int(counts["a"]), int(counts["r"]))
+    the quarantine. The checked records are stored first, so that the Python
+    check runs a single time for both outputs and the counts."""
+    checked = stored(checked, "checked-records")
+    accepted_rows(checked, members).write.mode(mode).parquet(landed_path)
+    rejected_rows(checked, keep_body=True).write.mode(mode).parquet(quarantine_path)
+    counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("a"),
+                         F.count_if(F.col("reason").isNotNull()).alias("r")).first()
+    return JobResult(checked.sparkSession.read.parquet(landed_path), int(counts["a"]), int(counts["r"]))
 
 
 def ingest_game_records_job(records: DataFrame, landed_path: str, quarantine_path: str,
@@ -220,14 +218,19 @@ def ingest_message_records_job(records: DataFrame, landed_path: str, quarantine_
                  landed_path, quarantine_path, mode)
 
 
+def write_merged_ranking(lines: DataFrame, output_path: str, mode: str = REFUSE) -> JobResult:
+    """Merge ``word<TAB>count`` texts in column ``line`` into one total per
+    word and write ``n<TAB>word`` lines by descending count, ties by word."""
+    parsed = parse_count_lines(lines)
+    ranked = rank_words(parsed.where(F.col("reason").isNull()).groupBy("word").agg(F.sum("n").alias("n")))
+    ranked = ranked.select("position", "word", "n")
+    write_tab_lines(ranked, output_path, F.col("n"), F.col("word"), [F.col("position")], mode)
+    counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("a"),
+                        F.count_if(F.col("reason").isNotNull()).alias("r")).first()
+    return JobResult(ranked, int(counts["a"]), int(counts["r"]))
+
+
 def merged_word_ranking_job(spark: SparkSession, input_path: str, output_path: str,
                             mode: str = REFUSE) -> JobResult:
-    """Merge earlier ``word<TAB>count`` output files into one total per word and
-    write ``n<TAB>word`` lines by descending count, ties by word."""
-    lines = read_count_files(spark, input_path).withColumn("line_no", F.lit(None).cast("long"))
-    valid = read_count_lines(lines)
-    ranked = rank_words(valid.groupBy("word").agg(F.sum("n").alias("n"))).select("position", "word", "n")
-    write_tab_lines(ranked, output_path, F.col("n"), F.col("word"), [F.col("position")], mode)
-    total = lines.count()
-    accepted = valid.count()
-    return JobResult(ranked, accepted, total - accepted)
+    """``write_merged_ranking`` over the count files that earlier jobs wrote to ``input_path``."""
+    return write_merged_ranking(read_count_files(spark, input_path), output_path, mode)

@@ -1,16 +1,19 @@
 """Reports as functions of ``(spark, folder)``: load the tables a report
-reads from the folder of Parquet tables and run its operator."""
+reads from the folder of Parquet tables and run its operator.
+
+Reports that land, export or merge a log write their files to a fresh folder
+below the session's checkpoint folder and return the rows written."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import (audience, billing, cells, games, outcome_model, players, replies,
                          sequence, words)
-from ..schemas import LANDED_GAME_COLUMNS
+from ..session import scratch_path
 from ..sinks import export
 from ..sources import count_lines, records, tables
+from . import jobs
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +135,9 @@ def overlapping_games(spark, folder):
 
 
 def flatten_game_actions(spark, folder):
-    return _events(spark, folder).select(*LANDED_GAME_COLUMNS)
+    path = scratch_path(spark, "flat-game-actions")
+    export.write_flat_game_actions(_events(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 # Message log ----------------------------------------------------------------
@@ -224,7 +229,8 @@ def reply_communities(spark, folder):
 # Raw records and count lines -----------------------------------------------
 
 def ingest_game_records(spark, folder):
-    return records.land_game_records(tables.game_records(spark, folder))
+    return jobs.ingest_game_records_job(tables.game_records(spark, folder), scratch_path(spark, "game-log"),
+                                        scratch_path(spark, "game-log-rejects")).result
 
 
 def game_record_rejects(spark, folder):
@@ -232,7 +238,8 @@ def game_record_rejects(spark, folder):
 
 
 def ingest_message_records(spark, folder):
-    return records.land_message_records(tables.message_records(spark, folder))
+    return jobs.ingest_message_records_job(tables.message_records(spark, folder), scratch_path(spark, "messages"),
+                                           scratch_path(spark, "message-rejects")).result
 
 
 def message_record_rejects(spark, folder):
@@ -248,19 +255,22 @@ def count_line_rejects(spark, folder):
 
 
 def merged_word_ranking(spark, folder):
-    valid = count_lines.read_count_lines(tables.word_count_lines(spark, folder))
-    totals = valid.groupBy("word").agg(F.sum("n").alias("n"))
-    return words.rank_words(totals).select("position", "word", "n")
+    return jobs.write_merged_ranking(tables.word_count_lines(spark, folder),
+                                     scratch_path(spark, "merged-ranking")).result
 
 
 # Exports -------------------------------------------------------------------
 
 def export_game_log_json(spark, folder):
-    return export.game_log_lines(_events(spark, folder))
+    events = _events(spark, folder)
+    export.export_game_log(events, scratch_path(spark, "game-log-json"))
+    return export.game_log_lines(events)
 
 
 def export_messages_json(spark, folder):
-    return export.message_lines(_messages(spark, folder))
+    posted = _messages(spark, folder)
+    export.export_messages(posted, scratch_path(spark, "messages-json"))
+    return export.message_lines(posted)
 
 
 # Models --------------------------------------------------------------------

@@ -29,16 +29,6 @@ def test_running_sum_and_exclusive_max_across_many_buckets(spark):
         assert got_sum[seq] == totals[key]
 
 
-def test_previous_in_order_carries_over_bucket_edges(spark):
-    data, df = _rows(spark)
-    prev = common.previous_in_order(df, ["key"], ["seq"], F.shiftright("seq", 2), "seq", "p")
-    got = {r.seq: r.p for r in prev.collect()}
-    last = {}
-    for seq, key, _ in sorted(data):
-        assert got[seq] == last.get(key)
-        last[key] = seq
-
-
 def test_top_k_keeps_every_tie_and_ranks_by_strictly_larger(spark):
     values = [9, 9, 7, 7, 7, 5, 1] + [0] * 50
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, n long")

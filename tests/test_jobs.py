@@ -44,12 +44,31 @@ def test_cell_histogram_job_writes_sorted_lines_and_refuses_existing_output(spar
     result = jobs.cell_histogram_job(spark, src, out)
     assert _lines(out) == ["(10,2)\t1", "(2,1)\t2"]
     assert (result.accepted, result.rejected) == (3, 2)
+    assert "EvalPython" not in result.result._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(Exception):
         jobs.cell_histogram_job(spark, src, out)
     jobs.cell_histogram_job(spark, src, out, mode="overwrite")
     assert _lines(out) == ["(10,2)\t1", "(2,1)\t2"]
 
 
+def test_jobs_check_each_raw_record_once(spark, tmp, monkeypatch):
+    from playtally.sources import record_files
+    src, checks = os.path.join(tmp, "in"), spark.sparkContext.accumulator(0)
+    _write_games(src)
+
+    def counted(session, path):
+        def count(frames):
+            for frame in frames:
+                checks.add(len(frame))
+                yield frame
+        return record_files.read_record_files(session, path).mapInPandas(count, "file_name string, body string")
+
+    monkeypatch.setattr(jobs, "read_record_files", counted)
+    result = jobs.cell_histogram_job(spark, src, os.path.join(tmp, "out"), rejects_path=os.path.join(tmp, "bad"))
+    assert result.result.count() == 2 and len(_lines(os.path.join(tmp, "bad"))) == 2
+    assert checks.value == len(GAMES) + 1
+
+
 def test_player_jobs_render_json_values(spark, tmp):
     src = os.path.join(tmp, "in")
     _write_games(src)

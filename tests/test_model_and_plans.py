@@ -25,9 +25,11 @@ def test_batch_reports_stay_in_the_jvm_and_push_filters(spark, data_dir):
                  "word_counts", "running_score", "rule_violations"]:
         plan = _plan(getattr(reports, name)(spark, folder))
         assert "EvalPython" not in plan, name
-    for name in ["move_histogram", "player_summaries", "player_activity", "sender_bills"]:
+    for name in ["move_histogram", "player_summaries", "player_activity", "sender_bills",
+                 "running_score", "action_sequence", "rule_violations"]:
         plan = _plan(getattr(reports, name)(spark, folder))
         assert plan.count("Exchange hashpartitioning") == 1, name
+        assert plan.count("FileScan") == 1, name
     scan = _plan(reports.move_histogram(spark, folder))
     assert "PushedFilters: [" in scan and "IsNotNull(game" in scan
     assert "ReadSchema: struct<game:bigint,action:struct<actionType:string,location:struct<x:int,y:int>>>" in scan
