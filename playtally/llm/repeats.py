@@ -23,6 +23,7 @@ taken for copies of one row; extra columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -214,7 +215,7 @@ def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFra
                     name: v.to_numpy(np.int64).astype(kind) for (name, kind), v in zip(STRETCH.items(), values)})
                 ends = np.cumsum(packed["keys"].str.len() // 4).tolist()
                 parts = list(zip([0, *ends], ends))
-                yield packed.assign(texts=[b"".join(rest["text"].iloc[a:b]) for a, b in parts],
+                yield packed.assign(texts=[zlib.compress(b"".join(rest["text"].iloc[a:b]), 1) for a, b in parts],
                                     starts=[b"".join(rest["starts"].iloc[a:b]) for a, b in parts])
 
     columns = ["bucket", "spans", "texts", "starts", *STRETCH]
@@ -227,7 +228,7 @@ def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFra
         known = np.frombuffer(b"".join(group["spans"].dropna()), np.int64).reshape(-1, 3)
         packed = group[group["spans"].isna()]
         owner, key, size, count = (np.frombuffer(b"".join(packed[n]), kind) for n, kind in STRETCH.items())
-        texts, starts = b"".join(packed["texts"]), b"".join(packed["starts"])
+        texts, starts = b"".join(map(zlib.decompress, packed["texts"])), b"".join(packed["starts"])
         cut = lambda data, sizes: [data[b - n:b] for b, n in zip(np.cumsum(sizes, dtype=np.int64).tolist(), sizes.tolist())]
         done, rest = _settle(pd.DataFrame({"doc_id": owner, "key": key.astype(np.int64), "text": cut(texts, size),
                                            "starts": cut(starts, 4 * count)}))
