@@ -8,6 +8,13 @@ so a quantile is known within one bucket's width, partial counts add up in any
 order, and reruns agree. A text is rejected when a ratio lies beyond the upper
 quartile by more than a few times the width of the middle half.
 
+A source with few texts, or with much junk, would set itself a limit that lets the
+junk pass. So the sketches are also added up per language and over all texts, and the
+stricter limit holds. Only a large source or language that lies beyond the wider limit
+with more than three quarters of its texts, such as program code among prose, is taken
+as text of another kind and judged by its own limit alone. Word lengths are compared
+within a language only.
+
 Edge cases: a null text has no words and fails the base rules; null languages and
 sources are values of their own; rows that share an id are judged one by one;
 an empty table gives an empty result. Extra columns are ignored by ``verdicts``
@@ -31,6 +38,8 @@ BUCKET_STEP = 1.02
 FENCE = 4.0
 #: ... or by this much, where a language and source hardly vary.
 MARGINS = {"symbols": 0.1, "letters": 2.0, "repeated_lines": 0.4, "repeated_words": 0.4}
+#: Fewest texts by which a source or language can show that it is of another kind.
+OWN_KIND = 50
 
 
 def _let(value: Column, use) -> Column:
@@ -83,25 +92,48 @@ def _ratios() -> dict[str, Column]:
             "repeated_lines": per("n_dup_lines", "n_lines"), "repeated_words": per("n_repeat_words", "n_words")}
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
-    """The largest accepted value of each ratio per ``lang`` and ``source``."""
+def _spread(measured: DataFrame) -> DataFrame:
+    """Number of documents, lower quartile and own limit of each ratio, per source of a
+    language (``level`` 2), per language (1) and for all documents (0)."""
     value = F.explode(F.array(*[F.struct(F.lit(n).alias("ratio"), c.alias("value")) for n, c in _ratios().items()]))
     bucket = F.when(F.col("r.value") > 0, F.ceil(F.log(BUCKET_STEP, F.col("r.value"))).cast("int"))
-    group = ["lang", "source", "ratio"]
+    group = ["level", "lang", "source", "ratio"]
     sketch = (measured.select("lang", "source", value.alias("r"))
               .groupBy("lang", "source", F.col("r.ratio").alias("ratio"), bucket.alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("level", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
+              .groupBy("level", F.when(F.col("level") > 0, F.col("lang")).alias("lang"),
+                       F.when(F.col("level") > 1, F.col("source")).alias("source"), "ratio", "bucket")
+              .agg(F.sum("n").alias("n")))
     upto = F.sum("n").over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("bucket"))
                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("n").over(Window.partitionBy(*group))
     top = F.coalesce(F.pow(F.lit(BUCKET_STEP), F.col("bucket")), F.lit(0.0))
     quartile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("top")))
     spread = (sketch.select(*group, top.alias("top"), upto.alias("upto"), total.alias("total"))
-              .groupBy(*group).agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")))
+              .groupBy(*group).agg(F.max("total").alias("total"), quartile(0.25).alias("q1"), quartile(0.75).alias("q3")))
     margin = F.element_at(F.create_map(*[F.lit(x) for item in MARGINS.items() for x in item]), F.col("ratio"))
     limit = F.col("q3") + F.greatest(FENCE * (F.col("q3") - F.col("q1")), margin)
-    return spread.groupBy("lang", "source").agg(
-        *[F.max(F.when(F.col("ratio") == n, limit)).alias(f"max_{n}") for n in MARGINS])
+    return spread.select(*group, "total", "q1", limit.alias("own"))
+
+
+def thresholds(measured: DataFrame) -> DataFrame:
+    """The largest accepted value of each ratio per ``lang`` and ``source``."""
+    spread = stored(_spread(measured), "spread")
+
+    def within(wider: Column) -> Column:
+        different = (F.col("total") >= OWN_KIND) & (F.col("q1") > wider)
+        return F.when(different, F.col("own")).otherwise(F.least("own", wider))
+
+    everywhere = spread.where("level = 0").select(F.col("ratio").alias("_ratio"), F.col("own").alias("wider"))
+    languages = (spread.where("level = 1").join(F.broadcast(everywhere), F.col("ratio") == F.col("_ratio"))
+                 .select(F.col("lang").alias("_lang"), F.col("ratio").alias("_ratio"),
+                         F.when(F.col("ratio") == "letters", F.col("own")).otherwise(within(F.col("wider"))).alias("wider")))
+    limits = (spread.where("level = 2")
+              .join(languages, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("ratio") == F.col("_ratio")))
+              .select("lang", "source", "ratio", within(F.col("wider")).alias("limit")))
+    return limits.groupBy("lang", "source").agg(
+        *[F.max(F.when(F.col("ratio") == n, F.col("limit"))).alias(f"max_{n}") for n in MARGINS])
 
 
 def verdicts(documents: DataFrame) -> DataFrame:

@@ -118,6 +118,20 @@ def test_quality_rejects_what_is_unusual_for_its_source(spark):
     assert kept == {i: i < 40 for i in range(41)}
 
 
+def test_small_and_junk_heavy_sources_cannot_set_their_own_limits(spark):
+    """Made up: a clean source, one with two fifths of junk, one of a single junk text, and
+    a source of texts that all have many symbols."""
+    rng = random.Random(5)
+    junk = lambda: _prose(rng, 80).replace(" ", "### ")
+    code = lambda: _prose(rng, 80).replace(" ", " | ")
+    rows = [("clean", _prose(rng, 80), True) for _ in range(300)]
+    rows += [("mixed", _prose(rng, 80), True) for _ in range(36)] + [("mixed", junk(), False) for _ in range(24)]
+    rows += [("single", junk(), False)] + [("code", code(), True) for _ in range(60)]
+    sources, texts, expected = zip(*rows)
+    kept = {r.doc_id: r.kept for r in quality.verdicts(documents(spark, texts, sources=sources)).collect()}
+    assert kept == dict(enumerate(expected))
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(4)
     texts = [_prose(rng, rng.randint(0, 200)) for _ in range(300)]
