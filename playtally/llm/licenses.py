@@ -1,9 +1,12 @@
 """Scan documents for licence notices by comparing passages with templates.
 
-Lines and blank-line separated paragraphs are normalised to lower-case words and
-digits and compared with licence templates by the Dice coefficient of their sets of
-word bigrams. Two sets can only reach the required coefficient when their sizes are
-close, so templates of other sizes are skipped before anything is intersected.
+The whole text is normalised to lower-case words and digits, so line breaks and comment
+signs do not matter. A window as long as a licence template is compared with it by the
+Dice coefficient of their sets of word bigrams. Windows start where a bigram of the
+template stands, and only where enough of them follow to reach the required coefficient.
+Of overlapping matches the one that explains most of the text stays, so a long notice
+wins over a short one within it. A window that names another version or another licence
+of the GNU family than the template is no match, however close the rest is.
 
 Edge cases: null, empty and very long texts are scanned alike; when templates tie, the
 one listed first wins; rows that share an id are scanned one by one; extra columns are
@@ -12,6 +15,7 @@ ignored.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -21,8 +25,11 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 
-TOKEN = re.compile(r"[a-z0-9]+")
-PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
+TOKEN = re.compile(r"[A-Za-z0-9]+")
+#: Signs that still belong to the last word of a notice.
+ENDING = re.compile(r"[^\sA-Za-z0-9]*")
+#: Words that tell licences with otherwise equal notices apart.
+TELLING = {"affero", "lesser", *"123456789"}
 
 #: Notices by which texts and programs name their licence, and texts of short licences.
 TEMPLATES = [
@@ -54,61 +61,60 @@ TEMPLATES = [
 ]
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    """The different pairs of neighbouring normalised words."""
-    tokens = TOKEN.findall(text.lower())
-    return set(zip(tokens, tokens[1:]))
+def tokens(text: str) -> list[str]:
+    """The normalised words of a text."""
+    return " ".join(TOKEN.findall(text)).lower().split()
 
 
 class TemplateIndex:
-    """Licence templates by bigram, with the passage sizes that each can match."""
+    """Licence templates by bigram, with the number of bigrams that a match must share."""
 
     def __init__(self, templates: list[tuple[str, str]], dice: float):
         self.dice = dice
         self.names = [name for name, _ in templates]
-        sets = [bigrams(text) for _, text in templates]
-        self.sizes = [len(s) for s in sets]
+        words = [tokens(text) for _, text in templates]
+        self.lengths = [len(w) for w in words]
+        self.telling = [TELLING & set(w) for w in words]
+        self.sets = [set(zip(w, w[1:])) for w in words]
+        self.least = [math.ceil(len(s) * dice / (2 - dice) - 1e-9) for s in self.sets]
         self.holders: dict[tuple[str, str], list[int]] = {}
-        for i, pairs in enumerate(sets):
+        for i, pairs in enumerate(self.sets):
             for pair in pairs:
                 self.holders.setdefault(pair, []).append(i)
-        self.least = min(self.sizes) * dice / (2 - dice)
-        self.most = max(self.sizes) * (2 - dice) / dice
-
-    def best(self, passage: str) -> tuple[str, float] | None:
-        """The closest template of a passage with its Dice coefficient, if close enough."""
-        if passage.count(" ") < self.least * 0.5:
-            return None
-        pairs = bigrams(passage)
-        n = len(pairs)
-        if not self.least <= n <= self.most:
-            return None
-        shared: dict[int, int] = {}
-        for pair in pairs & self.holders.keys():
-            for i in self.holders[pair]:
-                if self.sizes[i] * self.dice <= n * (2 - self.dice) and n * self.dice <= self.sizes[i] * (2 - self.dice):
-                    shared[i] = shared.get(i, 0) + 1
-        scored = [(2 * both / (n + self.sizes[i]), -i) for i, both in shared.items()]
-        value, place = max(scored, default=(0.0, 0))
-        return (self.names[-place], value) if value >= self.dice else None
+
+    def matches(self, words: list[str]) -> list[tuple[int, float, int, int, int]]:
+        """``-gain, -dice, template, first word, end`` of every window close enough to a template;
+        the gain is the number of shared bigrams less those that only one side has."""
+        places: dict[int, list[int]] = {}
+        for at, pair in enumerate(zip(words, words[1:])):
+            for i in self.holders.get(pair, ()):
+                places.setdefault(i, []).append(at)
+        found = []
+        for i, starts in places.items():
+            length, least, template = self.lengths[i], self.least[i], self.sets[i]
+            for at, last in zip(starts, starts[least - 1:]):
+                if last - at >= length - 1:
+                    continue
+                window = words[at:at + length]
+                pairs = set(zip(window, window[1:]))
+                both, size = len(pairs & template), len(pairs) + len(template)
+                if 2 * both >= self.dice * size and TELLING.intersection(window) <= self.telling[i]:
+                    found.append((size - 3 * both, -2 * both / size, i, at, at + len(window)))
+        return found
 
     def scan(self, text: str | None) -> list[dict]:
-        """Every matching passage with its character offsets, in text order."""
-        found, start = [], 0
+        """Every notice with its character offsets, in text order."""
         text = text or ""
-        for stop in [*[m.start() for m in PARAGRAPH.finditer(text)], len(text)]:
-            block = text[start:stop]
-            lines, at = block.split("\n"), start
-            whole = self.best(block) if len(lines) > 1 else None
-            if whole:
-                found.append({"license": whole[0], "dice": whole[1], "start": start, "end": stop})
-            for line in [] if whole else lines:
-                hit = self.best(line)
-                if hit:
-                    found.append({"license": hit[0], "dice": hit[1], "start": at, "end": at + len(line)})
-                at += len(line) + 1
-            start = stop
-        return found
+        found = self.matches(tokens(text))
+        if not found:
+            return []
+        spans, taken, notices = [m.span() for m in TOKEN.finditer(text)], set(), []
+        for _, dice, i, first, end in sorted(found):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                notices.append({"license": self.names[i], "dice": -dice, "start": spans[first][0],
+                                "end": ENDING.match(text, spans[end - 1][1]).end()})
+        return sorted(notices, key=lambda notice: notice["start"])
 
 
 def license_notices(documents: DataFrame, templates: list[tuple[str, str]] | None = None,

@@ -223,6 +223,16 @@ def test_license_notices_are_found_at_their_place(spark):
     assert texts[0][got[0].notices[0].start:got[0].notices[0].end] == notice and got[0].dice == 1.0
 
 
+def test_notices_are_found_inside_lines_and_comments():
+    """The copyright lines are made up."""
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8)
+    line = "Copyright (c) 2020 Jane Doe. Released under the MIT License. See the LICENSE file for details."
+    assert [line[n["start"]:n["end"]] for n in index.scan(line)] == ["Released under the MIT License."]
+    grant = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission is hereby"))
+    comment = "# Copyright (c) 2020 Jane Doe\n#\n# " + re.sub(r"(.{60}\S*) ", r"\1\n# ", grant) + "\n#\n# The above\nimport x\n"
+    assert [n["license"] for n in index.scan(comment)] == ["MIT"]
+
+
 DOCUMENT_OPERATORS = [mixing.schedule, quality.verdicts, simhash.near_duplicates, repeats.without_repeats,
                       licenses.license_notices]
 
