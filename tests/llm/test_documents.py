@@ -223,6 +223,24 @@ def test_license_notices_are_found_at_their_place(spark):
     assert texts[0][got[0].notices[0].start:got[0].notices[0].end] == notice and got[0].dice == 1.0
 
 
+GNU_NOTICE = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation{} either version {} of the License, or "
+              "(at your option) any later version.")
+
+
+@pytest.mark.parametrize("name, text", [
+    ("GPL-2.0", GNU_NOTICE.format(";", "General", ";", 2)), ("GPL-3.0", GNU_NOTICE.format(":", "General", ",", 3)),
+    ("LGPL-2.1", GNU_NOTICE.format(";", "Lesser General", ";", 2.1).replace("program", "library")),
+    ("LGPL-3.0", GNU_NOTICE.format(":", "Lesser General", ",", 3)),
+    ("AGPL-3.0", GNU_NOTICE.format(":", "Affero General", ",", 3)), ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("BSD-2-Clause", licenses._BSD),
+    ("BSD-3-Clause", licenses._BSD + "\n\n3. Neither the name of Example nor the names of its contributors may be used to "
+     "endorse or promote products derived from this software without specific prior written permission.")])
+def test_each_license_is_reported_under_its_own_name(name, text):
+    found = licenses.TemplateIndex(licenses.TEMPLATES, 0.8).scan("Some words before. " + text + "\n\nAnd some after it.")
+    assert [notice["license"] for notice in found] == [name]
+
+
 def test_notices_are_found_inside_lines_and_comments():
     """The copyright lines are made up."""
     index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8)
