@@ -6,7 +6,9 @@ each part stands for at most ``list_size`` vectors; the means of the parts are t
 centroids of the posting lists. A small graph in memory links each centroid to its
 nearest ones and is walked to find the lists of a vector. Vectors near a boundary are
 copied to several lists, and a query reads every list whose distance is within a ratio
-of the nearest one. Every vector is indexed; lists that turn out long are cut into
+of the nearest one. How many lists that takes grows with the table, so a bounded number
+of queries is compared with all vectors first, and reading is widened until the lists
+hold enough of their true neighbours. Every vector is indexed; lists that turn out long are cut into
 slices, each searched on its own, so many equal vectors never meet in one task.
 
 Scores are sums of products in double precision in component order, so equal vectors
@@ -31,6 +33,8 @@ from ..session import ship_package, stored
 SAMPLE, MAX_LISTS = 20_000, 4_000
 #: Links per centroid, and entry points of a walk.
 LINKS, ENTRIES = 16, 32
+#: Queries compared with all vectors, and the share of their neighbours that reading must reach.
+PROBES, RECALL = 200, 0.95
 #: Vectors of one list that are searched together.
 SLICE = 4096
 
@@ -84,8 +88,13 @@ class CentroidGraph:
 
     def nearest(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and squared distances of about the ``width`` nearest centroids of each row,
-        nearest first: walk from the entry points to linked centroids until none is closer."""
+        nearest first: walk from the entry points to linked centroids until none is closer.
+        Where a walk would touch as many centroids as there are, all are compared at once."""
         width = min(width, len(self.points))
+        if width * LINKS >= len(self.points):
+            distance = (self.points ** 2).sum(axis=1) - 2 * rows @ self.points.T + (rows ** 2).sum(axis=1)[:, None]
+            ids = np.argsort(distance, axis=1, kind="stable")[:, :width]
+            return ids, np.maximum(np.take_along_axis(distance, ids, 1), 0)
         entries = np.unique(np.linspace(0, len(self.points) - 1, max(ENTRIES, width)).astype(int))
         ids, distance = self._closest(rows, np.tile(entries, (len(rows), 1)), width)
         while True:
@@ -115,7 +124,7 @@ def _lists(vectors: DataFrame, graph: CentroidGraph, longest: float, width: int,
                 part = batch.iloc[at:at + 512]
                 rows = np.stack(part["embedding"].to_numpy()).astype(float)
                 ids, distance = shared.value.nearest(_levelled(rows, longest, queries), width)
-                row, column = np.nonzero(distance <= ratio ** 2 * distance[:, :1])
+                row, column = np.nonzero(distance <= ratio ** 2 * distance[:, :1] + 1e-9 * longest ** 2)
                 yield pd.DataFrame({"list": ids[row, column], "vec_id": part["vec_id"].to_numpy()[row],
                                     "embedding": part["embedding"].to_numpy()[row]})
 
@@ -150,13 +159,57 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     return pd.concat(found)
 
 
+def true_neighbours(vectors: DataFrame, probes: pd.DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id`` of the ``k`` largest inner products of each probe with all vectors."""
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (np.stack(probes["embedding"].to_numpy()).astype(float), probes["vec_id"].to_numpy()))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for batch in batches:
+            rows = np.stack(batch["embedding"].to_numpy()).astype(float)
+            found.append(best_products(*shared.value, rows, batch["vec_id"].to_numpy(), k))
+            ordered = pd.concat(found).sort_values(["score", "vec_id"], ascending=[False, True])
+            found = [ordered.groupby("query_id").head(k)]
+        yield from found
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (vectors.mapInPandas(best, "query_id long, vec_id long, score double")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "vec_id"))
+
+
+def reading(vectors: DataFrame, queries: DataFrame, held: DataFrame, graph: CentroidGraph, longest: float, k: int,
+            reads: int, ratio: float) -> tuple[int, float]:
+    """``reads`` and ``ratio``, widened until the lists read hold ``RECALL`` of the true neighbours."""
+    probes = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).toPandas()
+    if probes.empty:
+        return reads, ratio
+    truth = F.broadcast(true_neighbours(vectors, probes, k))
+    places = held.select("list", "vec_id").join(truth, "vec_id").toPandas()  # at most PROBES * k * copies rows
+    if places.empty:
+        return reads, ratio
+    rows = _levelled(np.stack(probes["embedding"].to_numpy()).astype(float), longest, True)
+    ids, distance = graph.nearest(rows, len(graph.points))
+    query = pd.Index(probes["vec_id"]).get_indexer(places["query_id"])
+    places["place"] = np.argsort(ids, axis=1)[query, places["list"]]
+    places["far"] = np.sqrt(distance[query, places["place"]] / np.maximum(distance[query, 0], 1e-9 * longest ** 2))
+    reached = lambda kept: places[kept].groupby(["query_id", "vec_id"]).ngroups / pairs
+    pairs = places.groupby(["query_id", "vec_id"]).ngroups
+    while reads < len(graph.points) and reached(places["place"] < reads) < RECALL:
+        reads = reads * 5 // 4 + 1
+    while reached((places["place"] < reads) & (places["far"] <= ratio)) < min(RECALL, reached(places["place"] < reads)):
+        ratio *= 1.1
+    return reads, ratio
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 256,
            copies: int = 4, copy_ratio: float = 1.05, reads: int = 64, read_ratio: float = 1.5) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id, rank, vec_id, score``.
 
     ``vectors`` and ``queries`` have ``vec_id, embedding`` as ``usable`` returns them. A
     vector is stored in up to ``copies`` lists within ``copy_ratio`` of the nearest, and
-    a query reads up to ``reads`` lists within ``read_ratio``."""
+    a query reads up to ``reads`` lists within ``read_ratio``, or more where ``reading``
+    finds that these miss too many neighbours."""
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
     norm = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
@@ -169,6 +222,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int =
     points = _levelled(np.stack(sample["embedding"].to_numpy()).astype(float), longest, False)
     graph = CentroidGraph.build(centroids(points, parts))
     held = stored(_lists(vectors, graph, longest, copies, copy_ratio, False), "lists")
+    reads, read_ratio = reading(vectors, queries, held, graph, longest, k, reads, read_ratio)
     asked = _lists(queries, graph, longest, reads, read_ratio, True)
     slices = held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices"))
     slices = stored(slices, "slices")  # one row per centroid, at most MAX_LISTS

@@ -50,6 +50,16 @@ def test_search_finds_the_largest_inner_products(spark):
     assert hits / len(rows) >= 0.9
 
 
+def test_search_reads_more_lists_where_few_miss_neighbours(spark):
+    data = np.random.default_rng(4).normal(size=(4000, 24)).astype(np.float32)
+    vectors = vector_search.usable(_vectors(spark, [(i, x.tolist(), 0) for i, x in enumerate(data)]))
+    rows = vector_search.search(vectors, vectors.where("vec_id % 40 = 0"), k=20, list_size=32, reads=4).toPandas()
+    wide = data.astype(float)
+    np.fill_diagonal(score := wide @ wide.T, -np.inf)
+    hits = sum(len(set(np.argsort(-score[q])[:20]) & set(found["vec_id"])) for q, found in rows.groupby("query_id"))
+    assert hits / (100 * 20) >= 0.9
+
+
 def test_search_skips_unusable_vectors_and_returns_all_of_a_few(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1), (2, [0.5, 0.5], 1), (3, [0.0, 0.0], 1), (4, None, 1),
             (5, [float("nan"), 1.0], 1), (6, [None, 1.0], 1), (7, [1.0], 1), (None, [1.0, 1.0], 1), (2, [0.5, 0.5], 1)]
