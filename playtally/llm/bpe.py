@@ -92,6 +92,10 @@ class ChunkCodec:
             return self.latin.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def ids(self, text: str | None) -> bytes:
+        """Ids of a whole text (little-endian unsigned 32-bit), without remembering them."""
+        return np.array(self._ids(text or ""), "<u4").tobytes()
+
     def code(self, segment: bytes) -> tuple[bytes, bytes]:
         """Ids of a segment (little-endian unsigned 32-bit) and the text decoded from them (UTF-8)."""
         found = self.known.get(segment)
@@ -111,7 +115,7 @@ class ChunkCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(tokenizer: str) -> ChunkCodec:
+def shared_codec(tokenizer: str) -> ChunkCodec:
     return ChunkCodec(tokenizer)
 
 
@@ -126,7 +130,7 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     ship_package(spark)
 
     def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared.value)
+        codec = shared_codec(shared.value)
         for batch in texts:
             yield pd.DataFrame([codec.round_trip(text) for text in batch], columns=["ids", "decoded"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import bpe, licenses, mixing, quality, repeats, simhash, token_counts, toxicity, vector_search, warc
+from . import bpe, collocations, licenses, mixing, packing, quality, repeats, simhash, token_counts, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of each document in bytes and in subword tokens."""
     return token_counts.token_counts(_table(spark, folder, "documents"))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into training sequences."""
+    return packing.pack(_table(spark, folder, "documents")).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
