@@ -26,7 +26,7 @@ from ..operators.words import rank_words, sender_top_words, word_counts
 from ..sinks.text import REFUSE, write_tab_lines
 from ..sources.record_files import read_record_files
 from ..sources.count_lines import parse_count_lines, read_count_files
-from ..sources.records import (GAME_MEMBERS, MESSAGE_MEMBERS, accepted_rows,
+from ..sources.records import (GAME_MEMBERS, MESSAGE_MEMBERS, NUMBERED_GAME_MEMBERS, accepted_rows,
                                checked_game_records, checked_message_records, rejected_rows,
                                with_game_reason, with_message_reason)
 from ..session import stored
@@ -52,12 +52,17 @@ def _finish(checked: DataFrame, counted: Column, rejected: Column,
     return int(counts["a"]), int(counts["r"])
 
 
-def game_file_records(spark: SparkSession, input_path: str) -> DataFrame:
-    return stored(checked_game_records(read_record_files(spark, input_path)), "checked-records")
+def _stored_check(checked: DataFrame, rejects_path: str | None) -> DataFrame:
+    """Checked records, with their bodies only where rejects are to be kept."""
+    return stored(checked if rejects_path else checked.drop("body"), "checked-records")
 
 
-def message_file_records(spark: SparkSession, input_path: str) -> DataFrame:
-    return stored(checked_message_records(read_record_files(spark, input_path)), "checked-records")
+def game_file_records(spark: SparkSession, input_path: str, rejects_path: str | None = None) -> DataFrame:
+    return _stored_check(checked_game_records(read_record_files(spark, input_path)), rejects_path)
+
+
+def message_file_records(spark: SparkSession, input_path: str, rejects_path: str | None = None) -> DataFrame:
+    return _stored_check(checked_message_records(read_record_files(spark, input_path)), rejects_path)
 
 
 def cell_histogram_counts(checked: DataFrame) -> tuple[DataFrame, Column, Column]:
@@ -76,7 +81,7 @@ def cell_histogram_counts(checked: DataFrame) -> tuple[DataFrame, Column, Column
 def cell_histogram_job(spark: SparkSession, input_path: str, output_path: str,
                        mode: str = REFUSE, rejects_path: str | None = None) -> JobResult:
     """Regular moves per board cell, written as ``(x,y)<TAB>n`` in cell byte order."""
-    checked = game_file_records(spark, input_path)
+    checked = game_file_records(spark, input_path, rejects_path)
     result, counted, rejected = cell_histogram_counts(checked)
     write_tab_lines(result, output_path, F.col("cell"), F.col("n"), [F.col("cell")], mode)
     return JobResult(result, *_finish(checked, counted, rejected, rejects_path, mode))
@@ -97,7 +102,7 @@ def player_summary_job(spark: SparkSession, input_path: str, output_path: str,
                        mode: str = REFUSE, rejects_path: str | None = None) -> JobResult:
     """Per player ``user<TAB>{"user":..,"moves":..,"regular":..,"special":..,
     "score":..,"perMove":..}`` lines in user byte order."""
-    checked = game_file_records(spark, input_path)
+    checked = game_file_records(spark, input_path, rejects_path)
     result, valid, rejected = player_summary_rows(checked)
     value = json_object(("user", F.col("user_id")), ("moves", F.col("moves")),
                         ("regular", F.col("regular")), ("special", F.col("special")),
@@ -123,7 +128,7 @@ def player_activity_job(spark: SparkSession, input_path: str, output_path: str,
                         rejects_path: str | None = None) -> JobResult:
     """Per player ``user<TAB>{"gamePlayed":..,"gamesWon":..,"gamesLost":..,
     "highestGameEndScore":..,"largestNMoves":..}`` lines in user byte order."""
-    checked = game_file_records(spark, input_path)
+    checked = game_file_records(spark, input_path, rejects_path)
     result, valid, rejected = player_activity_rows(checked, win_label)
     value = json_object(("gamePlayed", F.col("games_played")), ("gamesWon", F.col("games_won")),
                         ("gamesLost", F.col("games_lost")),
@@ -149,7 +154,7 @@ def message_rows(checked: DataFrame, need_user: bool) -> tuple[DataFrame, Column
 def sender_billing_job(spark: SparkSession, input_path: str, output_path: str,
                        mode: str = REFUSE, rejects_path: str | None = None) -> JobResult:
     """Per sender ``user<TAB>$amount`` lines in user byte order."""
-    checked = message_file_records(spark, input_path)
+    checked = message_file_records(spark, input_path, rejects_path)
     rows, valid, rejected = message_rows(checked, need_user=True)
     result = sender_bills(rows)
     write_tab_lines(result, output_path, F.col("user_id"), format_amount(F.col("amount")),
@@ -160,7 +165,7 @@ def sender_billing_job(spark: SparkSession, input_path: str, output_path: str,
 def sender_top_words_job(spark: SparkSession, input_path: str, output_path: str,
                          mode: str = REFUSE, rejects_path: str | None = None) -> JobResult:
     """Per sender ``user<TAB>word, word`` lines (all tied top words) in user byte order."""
-    checked = message_file_records(spark, input_path)
+    checked = message_file_records(spark, input_path, rejects_path)
     rows, valid, rejected = message_rows(checked, need_user=True)
     result = sender_top_words(rows)
     write_tab_lines(result, output_path, F.col("user_id"), F.col("words"), [F.col("user_id")], mode)
@@ -170,7 +175,7 @@ def sender_top_words_job(spark: SparkSession, input_path: str, output_path: str,
 def word_count_job(spark: SparkSession, input_path: str, output_path: str,
                    mode: str = REFUSE, rejects_path: str | None = None) -> JobResult:
     """``word<TAB>n`` lines over all valid records, in word byte order."""
-    checked = message_file_records(spark, input_path)
+    checked = message_file_records(spark, input_path, rejects_path)
     rows, valid, rejected = message_rows(checked, need_user=False)
     result = word_counts(rows)
     write_tab_lines(result, output_path, F.col("word"), F.col("n"), [F.col("word")], mode)
@@ -193,9 +198,9 @@ def ranked_word_count_job(spark: SparkSession, input_path: str, counts_path: str
 def _land(checked: DataFrame, members, landed_path: str, quarantine_path: str,
           mode: str) -> JobResult:
     """Write accepted rows as Parquet and rejected bodies with their reason to
-    the quarantine. The checked records are stored first, so that the Python
-    check runs a single time for both outputs and the counts."""
-    checked = stored(checked, "checked-records")
+    the quarantine. The checked records are stored first, without accepted bodies,
+    so that the Python check runs a single time for both outputs and the counts."""
+    checked = stored(checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))), "checked-records")
     accepted_rows(checked, members).write.mode(mode).parquet(landed_path)
     rejected_rows(checked, keep_body=True).write.mode(mode).parquet(quarantine_path)
     counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("a"),
@@ -211,6 +216,15 @@ def ingest_game_records_job(records: DataFrame, landed_path: str, quarantine_pat
                  landed_path, quarantine_path, mode)
 
 
+def ingest_game_files_job(spark: SparkSession, input_path: str, landed_path: str, quarantine_path: str,
+                          mode: str = REFUSE) -> JobResult:
+    """Land game-log files whose records carry their log position as a member ``seq``.
+
+    Objects may be pretty-printed, one per line or several per line."""
+    checked = checked_game_records(read_record_files(spark, input_path), NUMBERED_GAME_MEMBERS)
+    return _land(with_game_reason(checked), NUMBERED_GAME_MEMBERS, landed_path, quarantine_path, mode)
+
+
 def ingest_message_records_job(records: DataFrame, landed_path: str, quarantine_path: str,
                                mode: str = REFUSE) -> JobResult:
     """Land raw message records as a typed table plus a quarantine."""

@@ -77,6 +77,9 @@ GAME_MEMBERS = (
     ("game_status", ("action", "gameStatus"), "str"),
 )
 
+# The same for records that carry their log position.
+NUMBERED_GAME_MEMBERS = (("seq", ("seq",), "long"), *GAME_MEMBERS)
+
 # Known members of a message record ("recepient" and "in-response" as written).
 MESSAGE_MEMBERS = (
     ("message_id", ("messageId",), "long"),
@@ -162,9 +165,9 @@ def _checker(members, required: str, trailing_comma: bool):
     return check.asNondeterministic()
 
 
-def check_game_body(body: Column) -> Column:
+def check_game_body(body: Column, members=GAME_MEMBERS) -> Column:
     """Struct of ``parsed, has_game, bad`` and the typed game members."""
-    return _checker(GAME_MEMBERS, "game", trailing_comma=False)(body)
+    return _checker(members, "game", trailing_comma=False)(body)
 
 
 def check_message_body(body: Column) -> Column:
@@ -182,11 +185,11 @@ def is_framing(body: Column) -> Column:
     return F.trim(F.regexp_replace(body, r"\s", " ")).isin("[", "]")
 
 
-def checked_game_records(records: DataFrame) -> DataFrame:
+def checked_game_records(records: DataFrame, members=GAME_MEMBERS) -> DataFrame:
     """Non-blank game bodies with their check struct in column ``r``."""
     ship_package(records.sparkSession)
     return (records.where(~is_blank(F.col("body")))
-            .withColumn("r", check_game_body(F.col("body"))))
+            .withColumn("r", check_game_body(F.col("body"), members)))
 
 
 def checked_message_records(records: DataFrame) -> DataFrame:
