@@ -7,10 +7,11 @@ begin with, and only beginnings that can matter are followed further:
 1. One pass counts words, and pairs of neighbouring words by hash. The hashes are dealt
    to groups that each fit into a task's memory. A pair that is rare begins no phrase
    worth counting. Frequent hashes go into a bit table of fixed size; a chance hit there
-   costs time but never changes a result.
-2. A second pass writes the suffixes that begin with frequent pairs, each as long as its
-   pairs stay frequent. They are sorted, and dealt to tasks by ranges of equal size, so
-   that a very common beginning is continued by further words until its parts fit.
+   costs time but never changes a result. A second pass does the same for three words,
+   wherever both pairs are frequent.
+2. A third pass writes the suffixes that begin with frequent pairs, each as long as its
+   beginnings stay frequent. They are sorted, and dealt to tasks by ranges of equal size,
+   so that a very common beginning is continued by further words until its parts fit.
 3. Each range is one subtree: going through its sorted leaves, a phrase has been counted
    when the leaves below it end. Only phrases at the edges of a range lie in two
    subtrees, and their counts are added up.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,14 +43,14 @@ MAX_WORDS = 4
 #: Upper case to lower case, and everything that ends a phrase to a full stop.
 READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 STOP = b"."
-#: Bytes of text read at a time, pairs or phrases gathered before they are written, words remembered.
-PORTION, GATHERED, REMEMBERED = 1 << 20, 1 << 21, 1 << 20
-#: Bytes of text whose pairs one group counts, and size of the table of frequent pairs in bits.
+#: Bytes of text read at a time, hashes and counts gathered before they are written, words remembered.
+PORTION, GATHERED, COUNTED, REMEMBERED = 1 << 20, 1 << 21, 1 << 18, 1 << 19
+#: Bytes of text whose hashes one group counts, and size of a table of frequent phrases in bits.
 GROUP_BYTES, TABLE_BITS = 1 << 26, 1 << 26
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 SCANNED = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()),
-                     ("bucket", pa.int64()), ("pairs", pa.binary()), ("times", pa.binary())])
+                     ("bucket", pa.int64()), ("hashes", pa.binary()), ("times", pa.binary())])
 LEAVES = pa.schema([("lang", pa.string()), ("leaf", pa.string()), ("n", pa.int64())])
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
@@ -82,23 +84,51 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
         [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
 
 
-def _pairs(lang: str, words: list[bytes], known: _Hashes) -> np.ndarray:
-    """Hash of each word with its successor, 0 where a phrase ends between them."""
+class _Table(NamedTuple):
+    """Bits of the hashes of frequent phrases, by group."""
+    bits: np.ndarray
+    groups: int
+    slots: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        group, slot = (hashes >> np.uint64(32)) % np.uint64(self.groups), (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(self.slots)
+        place = group * np.uint64(self.slots) + slot
+        bit = self.bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1
+        return (hashes > 0) & (bit > 0)
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word, 0 where either part is 0."""
+    both = (left ^ (left >> np.uint64(31))) * _MIX + right
+    both ^= both >> np.uint64(29)
+    both *= _MIX
+    both ^= both >> np.uint64(32)
+    return np.where((left > 0) & (right > 0), both | np.uint64(1), np.uint64(0))
+
+
+def _followed(lang: str, words: list[bytes], known: _Hashes, tables: list[_Table]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of the phrases at each place that are one word longer than the longest ``tables``
+    know, 0 where a beginning is rare, and for each table where its phrases are frequent."""
     if len(known) > REMEMBERED:
         known.clear()
-    one = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    left, right = one[:-1], one[1:]
-    pair = (left ^ (left >> np.uint64(31)) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) * _MIX + right
-    pair ^= pair >> np.uint64(29)
-    pair *= _MIX
-    pair ^= pair >> np.uint64(32)
-    return np.where((left > 0) & (right > 0), pair | np.uint64(1), np.uint64(0))
-
-
-def _scanner(groups: int, least: int):
-    """First pass: rows of words with counts, and per group the hashes of pairs with counts."""
-    def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    words_alone = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    first = words_alone ^ np.uint64(xxhash.xxh3_64_intdigest(lang) & ~1)
+    hashes, frequent = _joined(np.where(words_alone > 0, first, np.uint64(0))[:-1], words_alone[1:]), []
+    for taken, table in enumerate(tables, 2):
+        frequent.append(table.holds(hashes))
+        kept = np.where(frequent[-1][:-1] & frequent[-1][1:], hashes[:-1], np.uint64(0))
+        hashes = _joined(kept, words_alone[taken:])
+    return hashes, frequent
+
+
+def _tables(shared: list) -> list[_Table]:
+    return [_Table(np.frombuffer(bits.value, np.uint8), groups, slots) for bits, groups, slots in shared]
+
+
+def _scanner(groups: int, least: int, shared: list):
+    """Rows of hashes with counts, one per group, and on the first pass rows of words with counts."""
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
         keep = hashes > 0
         hashes, counts = hashes[keep], np.minimum(counts[keep], min(least, 255)).astype(np.uint8)
         group = (hashes >> np.uint64(32)) % np.uint64(groups)
@@ -107,7 +137,7 @@ def _scanner(groups: int, least: int):
         found, starts = np.unique(group, return_index=True)
         ends = [*starts[1:], len(group)]
         return _batch(SCANNED, bucket=found.astype(np.int64),
-                      pairs=[hashes[a:b].tobytes() for a, b in zip(starts, ends)],
+                      hashes=[hashes[a:b].tobytes() for a, b in zip(starts, ends)],
                       times=[counts[a:b].tobytes() for a, b in zip(starts, ends)])
 
     def counted(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
@@ -116,29 +146,30 @@ def _scanner(groups: int, least: int):
             yield _batch(SCANNED, lang=[lang] * len(found), word=[w.decode() for w in found], n=list(found.values()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pairs, waiting, counts = _Hashes(), [], 0, {}
+        tables, known, gathered, waiting, counts = _tables(shared), _Hashes(), [], 0, {}
         for lang, words in _portions(batches):
-            found = counts.setdefault(lang, Counter())
-            found.update(words)
-            if len(words) > 1:
-                pairs.append(_pairs(lang, words, known))
-                waiting += len(words)
+            if not tables:
+                counts.setdefault(lang, Counter()).update(words)
+                if sum(map(len, counts.values())) > COUNTED:
+                    yield from counted(counts)
+                    counts = {}
+            if len(words) > len(tables) + 1:
+                hashes = _followed(lang, words, known, tables)[0]
+                gathered.append(hashes[hashes > 0])
+                waiting += len(gathered[-1])
             if waiting > GATHERED:
-                yield packed(pairs)
-                pairs, waiting = [], 0
-            if sum(map(len, counts.values())) > GATHERED:
-                yield from counted(counts)
-                counts = {}
-        if pairs:
-            yield packed(pairs)
+                yield packed(gathered)
+                gathered, waiting = [], 0
+        if gathered:
+            yield packed(gathered)
         yield from counted(counts)
     return scan
 
 
 def _marker(slots: int, least: int):
-    """Bits of the table of frequent pairs that belong to one group."""
+    """Bits of the table of frequent phrases that belong to one group."""
     def mark(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(parts["pairs"]), np.uint32)
+        hashes = np.frombuffer(b"".join(parts["hashes"]), np.uint32)
         times = np.frombuffer(b"".join(parts["times"]), np.uint8)
         order = np.argsort(hashes, kind="stable")
         hashes = hashes[order]
@@ -155,29 +186,26 @@ def _leaf(words: tuple[bytes, ...]) -> str:
     return b" ".join(words).replace(b"\0", b"\0\1").replace(b" ", b"\0\0").decode()
 
 
-def _follower(table, groups: int, slots: int):
-    """Second pass: suffixes of two to four words whose pairs are all frequent, with counts."""
+def _follower(shared: list):
+    """Suffixes of two to four words as far as their beginnings are frequent, with counts."""
     def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             yield _batch(LEAVES, lang=[lang] * len(found), leaf=[_leaf(p) for p in found],
                          n=list(found.values()))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(table.value, np.uint8)
-        known, counts = _Hashes(), {}
+        tables, known, counts = _tables(shared), _Hashes(), {}
         for lang, words in _portions(batches):
-            if len(words) < 2:
-                continue
-            pairs = _pairs(lang, words, known)
-            place = (pairs >> np.uint64(32)) % np.uint64(groups) * np.uint64(slots) + (pairs & np.uint64(0xFFFFFFFF)) % np.uint64(slots)
-            frequent = (pairs > 0) & (bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1 > 0)
-            length = np.where(frequent, 2, 0)
-            for more in range(1, MAX_WORDS - 1):
-                length[:-more][(length[:-more] == more + 1) & frequent[more:]] += 1
+            if len(words) < MAX_WORDS:
+                words += [STOP] * MAX_WORDS
+            pairs, triples = _followed(lang, words, known, tables)[1]
+            length = np.where(pairs, 2, 0)
+            length[:-1][triples] = 3
+            length[:-2][triples[:-1] & triples[1:]] = 4
             found = counts.setdefault(lang, Counter())
-            for words_taken in range(2, MAX_WORDS + 1):
-                found.update(tuple(words[i:i + words_taken]) for i in np.flatnonzero(length == words_taken).tolist())
-            if sum(map(len, counts.values())) > GATHERED // 4:
+            for taken in range(2, MAX_WORDS + 1):
+                found.update(tuple(words[i:i + taken]) for i in np.flatnonzero(length == taken).tolist())
+            if sum(map(len, counts.values())) > COUNTED:
                 yield from rows(counts)
                 counts = {}
         yield from rows(counts)
@@ -224,16 +252,19 @@ def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     slots = max(TABLE_BITS // groups // 8, 1) * 8
-    scanned = stored(texts.mapInArrow(_scanner(groups, least), "lang string, word string, n long, bucket long, "
-                                                                "pairs binary, times binary"), "words-and-pairs")
-    words = scanned.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    marked = (scanned.where("bucket is not null").select("bucket", "pairs", "times").groupBy("bucket")
-              .applyInPandas(_marker(slots, least), "bucket long, bits binary"))
-    table = np.zeros((groups, slots // 8), np.uint8)
-    for row in marked.toLocalIterator():
-        table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(table.tobytes())
-    leaves = stored(texts.mapInArrow(_follower(shared, groups, slots), "lang string, leaf string, n long"), "suffixes")
+    shared, words = [], None
+    for _ in range(2):
+        scanned = stored(texts.mapInArrow(_scanner(groups, least, shared), "lang string, word string, n long, bucket long, "
+                                                                           "hashes binary, times binary"), "scanned")
+        if words is None:
+            words = scanned.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+        marked = (scanned.where("bucket is not null").select("bucket", "hashes", "times").groupBy("bucket")
+                  .applyInPandas(_marker(slots, least), "bucket long, bits binary"))
+        table = np.zeros((groups, slots // 8), np.uint8)
+        for row in marked.toLocalIterator():
+            table[row.bucket] = np.frombuffer(row.bits, np.uint8)
+        shared = [*shared, (spark.sparkContext.broadcast(table.tobytes()), groups, slots)]
+    leaves = stored(texts.mapInArrow(_follower(shared), "lang string, leaf string, n long"), "suffixes")
     counted = (leaves.repartitionByRange("lang", "leaf").sortWithinPartitions("lang", "leaf")
                .mapInArrow(_subtrees(least), "lang string, phrase string, n long"))
     return words, counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

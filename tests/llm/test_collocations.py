@@ -59,7 +59,7 @@ def test_equals_plain_counts(spark, least, top):
 def test_portions_and_groups_do_not_matter(spark, monkeypatch):
     table = documents(spark, made_up_texts(7))
     want = sorted(map(tuple, collocations.collocations(table, 3).collect()))
-    for name, value in {"PORTION": 50, "GATHERED": 200, "REMEMBERED": 3, "GROUP_BYTES": 900, "TABLE_BITS": 64}.items():
+    for name, value in {"PORTION": 50, "GATHERED": 200, "COUNTED": 100, "REMEMBERED": 3, "GROUP_BYTES": 900, "TABLE_BITS": 64}.items():
         monkeypatch.setattr(collocations, name, value)
     assert want and sorted(map(tuple, collocations.collocations(table, 3).collect())) == want
 
