@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.pricing import format_amount
 from ..functions.render import cell_label, json_object
 from ..operators.billing import sender_bills
+from ..operators.cleaning import checked_actions, clean_actions
 from ..operators.players import (activity_row_use, summarize_activity, summarize_players,
                                  summary_row_is_valid)
 from ..operators.words import rank_words, sender_top_words, word_counts
@@ -232,6 +233,16 @@ def ingest_message_records_job(records: DataFrame, landed_path: str, quarantine_
                  landed_path, quarantine_path, mode)
 
 
+def clean_game_log_job(events: DataFrame, clean_path: str, quarantine_path: str, mode: str = REFUSE) -> JobResult:
+    """Write the repaired game log, and apart from it the rows that cannot be repaired
+    because their game, action number or action type is unknown."""
+    rows = stored(checked_actions(events), "game-rows")
+    clean_actions(rows.where("repairable")).write.mode(mode).parquet(clean_path)
+    rows.where("not repairable").drop("repairable").write.mode(mode).parquet(quarantine_path)
+    counts = rows.agg(F.count_if("repairable").alias("a"), F.count_if(~F.col("repairable")).alias("r")).first()
+    return JobResult(events.sparkSession.read.parquet(clean_path), int(counts["a"]), int(counts["r"]))
+
+
 def write_merged_ranking(lines: DataFrame, output_path: str, mode: str = REFUSE) -> JobResult:
     """Merge ``word<TAB>count`` texts in column ``line`` into one total per
     word and write ``n<TAB>word`` lines by descending count, ties by word."""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (audience, billing, cells, games, outcome_model, players, replies,
-                         sequence, words)
+from ..operators import (associations, audience, billing, capacity, cells, games, influence, outcome_model,
+                         players, profiles, replies, search, sequence, words)
 from ..session import scratch_path
 from ..sinks import export
 from ..sources import count_lines, records, tables
@@ -290,3 +290,30 @@ def record_reject_summary(spark, folder):
 
 def reply_latency(spark, folder):
     return replies.reply_latency(_messages(spark, folder))
+
+
+def user_influence(spark, folder):
+    return influence.user_influence(_messages(spark, folder))
+
+
+def word_associations(spark, folder):
+    return associations.word_associations(_messages(spark, folder))
+
+
+def user_profiles(spark, folder):
+    path = scratch_path(spark, "user-profiles")
+    profiles.user_profiles(_events(spark, folder), _messages(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_game_log(spark, folder):
+    return jobs.clean_game_log_job(_events(spark, folder), scratch_path(spark, "clean-log"),
+                                   scratch_path(spark, "clean-log-quarantine")).result
+
+
+def concurrent_games(spark, folder):
+    return capacity.concurrent_games(_events(spark, folder))
+
+
+def message_search_index(spark, folder):
+    return search.write_index(_messages(spark, folder), scratch_path(spark, "message-index"))

@@ -116,3 +116,22 @@ def test_expiry_with_an_available_now_run_is_refused(spark, tmp):
     stream = jobs.stream_game_states(sources.game_action_stream(spark, inbox), ended_retention_ms=1000)
     with pytest.raises(ValueError):
         sinks.run_stream(stream, os.path.join(tmp, "sink"), os.path.join(tmp, "ckpt"))
+
+
+def test_raw_files_are_landed_once_across_a_restart(spark, tmp):
+    # Made up for the test: cut records, junk lines and a file without a final line end.
+    from playtally.streaming.sources import raw_record_stream
+
+    record = lambda game: '{\n   "game": %d,\n   "user": "{u"\n}\n' % game
+    deliveries = [{"b.json": "junk\n" + record(1) + record(2), "c.json": '{"game": 9}'},
+                  {"a.json": record(3) + '{\n   "game": 4,\n' + record(5) + "} tail\n\n" + record(3).rstrip("\n")}]
+    os.makedirs(f"{tmp}/inbox")
+    for files in deliveries:
+        for name, text in files.items():
+            with open(f"{tmp}/inbox/{name}", "w") as fh:
+                fh.write(text)
+        jobs.stream_ingest_game_records(raw_record_stream(spark, f"{tmp}/inbox"), f"{tmp}/landed", f"{tmp}/bad", f"{tmp}/cp")
+    landed = sorted((r.file_name, r.game_id) for r in spark.read.parquet(f"{tmp}/landed").collect())
+    assert landed == [("a.json", 3), ("a.json", 3), ("a.json", 5), ("b.json", 1), ("b.json", 2), ("c.json", 9)]
+    bad = sorted((r.file_name, r.body.strip()) for r in spark.read.parquet(f"{tmp}/bad").collect())
+    assert bad == [("a.json", '{\n   "game": 4,'), ("a.json", "} tail"), ("b.json", "junk")]
