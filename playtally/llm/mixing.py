@@ -85,11 +85,10 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     plays = (schedule(documents, weights, share, repeats, seed)
              .where("size > 0")
              .groupBy("doc_id").agg(
-                 F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("_plays"),
-                 F.min("finish_time").alias("_first"),
-                 F.max(F.col("source_size") / F.col("target")).alias("_round"))
-             .where("_plays > 0").withColumnRenamed("doc_id", "_doc"))
-    rows = documents.join(plays, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return (rows.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_plays") - 1)))
-            .orderBy(F.col("_first") + F.col("_turn") * F.col("_round"), "doc_id")
-            .select(documents.columns))
+                 F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("plays"),
+                 F.min("finish_time").alias("first"),
+                 F.max(F.col("source_size") / F.col("target")).alias("round"))
+             .where("plays > 0").withColumnRenamed("doc_id", "id"))
+    rows = documents.select(F.struct("*").alias("row")).join(plays, F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return (rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("plays") - 1)))
+            .orderBy(F.col("first") + F.col("turn") * F.col("round"), "id").select("row.*"))

@@ -8,12 +8,11 @@ so a quantile is known within one bucket's width, partial counts add up in any
 order, and reruns agree. A text is rejected when a ratio lies beyond the upper
 quartile by more than a few times the width of the middle half.
 
-A source with few texts, or with much junk, would set itself a limit that lets the
-junk pass. So the sketches are also added up per language and over all texts, and the
-stricter limit holds. Only a large source or language that lies beyond the wider limit
-with more than three quarters of its texts, such as program code among prose, is taken
-as text of another kind and judged by its own limit alone. Word lengths are compared
-within a language only.
+A source with few texts, or with much junk, would set itself a limit that lets the junk
+pass. So the sketches are also added up per language and over all texts, and the
+strictest limit holds. Ratios alone cannot tell a source that is all junk from one of
+another kind, such as program code among prose; the caller names the latter, and each is
+judged by its own limits alone. Word lengths are compared within a language only.
 
 Edge cases: a null text has no words and fails the base rules; null languages and
 sources are values of their own; rows that share an id are judged one by one;
@@ -38,8 +37,6 @@ BUCKET_STEP = 1.02
 FENCE = 4.0
 #: ... or by this much, where a language and source hardly vary.
 MARGINS = {"symbols": 0.1, "letters": 2.0, "repeated_lines": 0.4, "repeated_words": 0.4}
-#: Fewest texts by which a source or language can show that it is of another kind.
-OWN_KIND = 50
 
 
 def _let(value: Column, use) -> Column:
@@ -117,29 +114,29 @@ def _spread(measured: DataFrame) -> DataFrame:
     return spread.select(*group, "total", "q1", limit.alias("own"))
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
-    """The largest accepted value of each ratio per ``lang`` and ``source``."""
-    spread = stored(_spread(measured), "spread")
-
-    def within(wider: Column) -> Column:
-        different = (F.col("total") >= OWN_KIND) & (F.col("q1") > wider)
-        return F.when(different, F.col("own")).otherwise(F.least("own", wider))
+def thresholds(measured: DataFrame, other_kinds: tuple[str, ...] = ()) -> DataFrame:
+    """The largest accepted value of each ratio per ``lang`` and ``source``.
 
+    Sources in ``other_kinds`` are judged by their own limits alone."""
+    spread = stored(_spread(measured), "spread")
     everywhere = spread.where("level = 0").select(F.col("ratio").alias("_ratio"), F.col("own").alias("wider"))
     languages = (spread.where("level = 1").join(F.broadcast(everywhere), F.col("ratio") == F.col("_ratio"))
                  .select(F.col("lang").alias("_lang"), F.col("ratio").alias("_ratio"),
-                         F.when(F.col("ratio") == "letters", F.col("own")).otherwise(within(F.col("wider"))).alias("wider")))
+                         F.when(F.col("ratio") == "letters", F.col("own")).otherwise(F.least("own", "wider")).alias("wider")))
+    alone = F.coalesce(F.col("source").isin(*other_kinds), F.lit(False))
     limits = (spread.where("level = 2")
               .join(languages, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("ratio") == F.col("_ratio")))
-              .select("lang", "source", "ratio", within(F.col("wider")).alias("limit")))
+              .select("lang", "source", "ratio", F.when(alone, F.col("own")).otherwise(F.least("own", "wider")).alias("limit")))
     return limits.groupBy("lang", "source").agg(
         *[F.max(F.when(F.col("ratio") == n, F.col("limit"))).alias(f"max_{n}") for n in MARGINS])
 
 
-def verdicts(documents: DataFrame) -> DataFrame:
-    """Each document's counts, ``base_failed`` and ``kept``."""
+def verdicts(documents: DataFrame, other_kinds: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's counts, ``base_failed`` and ``kept``.
+
+    ``other_kinds`` names sources that differ from all others on purpose, such as program code."""
     measured = stored(measures(documents), "measures")
-    limits = thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    limits = thresholds(measured, other_kinds).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     rows = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
@@ -152,7 +149,8 @@ def verdicts(documents: DataFrame) -> DataFrame:
                        *[f"max_{n}" for n in MARGINS])
 
 
-def keep_good(documents: DataFrame) -> DataFrame:
+def keep_good(documents: DataFrame, other_kinds: tuple[str, ...] = ()) -> DataFrame:
     """The documents that the rules keep. Rows that share an id stay if one of them does."""
-    good = verdicts(documents).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(good, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    good = verdicts(documents, other_kinds).where("kept").select(F.col("doc_id").alias("kept")).distinct()
+    return documents.select(F.struct("*").alias("row")).join(
+        good, F.col("row.doc_id").eqNullSafe(F.col("kept")), "left_semi").select("row.*")

@@ -314,11 +314,13 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: data.decode("utf-8", "ignore"))
 
-    cut = documents.join(removed, F.col("doc_id") == F.col("repeated_in"), "left")
+    cut = documents.select(F.struct("*").alias("row"), "text").join(
+        removed, F.col("row.doc_id") == F.col("repeated_in"), "left")
     kept = F.when(F.col("ranges").isNull(), F.col("text")).otherwise(decoded(F.when(
         F.col("ranges").isNull(), F.lit(b"")).otherwise(_kept())))
     rows = cut.withColumn("text", kept)
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("ranges").isNull(), F.col("n_chars"))
-                               .otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
-    return rows.select(documents.columns)
+    columns = {c: F.col("row").getField(c) for c in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("ranges").isNull(), columns["n_chars"]).otherwise(
+            F.length("text")).cast(documents.schema["n_chars"].dataType)
+    return rows.select(*[value.alias(name) for name, value in columns.items()])

@@ -28,8 +28,9 @@ from ..session import ship_package
 
 SPACE_MARK = "▁"
 PIECE = re.compile(" +[^ ]*")
-#: Different pieces remembered by a task before it starts afresh; bounds memory only.
-REMEMBERED = 500_000
+#: Different pieces remembered by a task before it starts afresh, and the longest of them;
+#: text without spaces is a single piece. Both bound memory only.
+REMEMBERED, LONGEST = 500_000, 64
 
 
 @lru_cache(maxsize=2)
@@ -59,7 +60,9 @@ class PieceCosts(dict):
         self.model = _model(proto)
 
     def __missing__(self, piece: str) -> int:
-        cost = self[piece] = len(self.model.encode(piece[1:]))
+        cost = len(self.model.encode(piece[1:]))
+        if len(piece) <= LONGEST:
+            self[piece] = cost
         return cost
 
     def count(self, text: str | None) -> int:

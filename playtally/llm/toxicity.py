@@ -101,7 +101,7 @@ class SpanTagger:
 
     def token_chances(self, texts: Iterable[str | None], weights: WordWeights) -> list[np.ndarray]:
         """Marginal probability of every token of each text."""
-        rows = [np.array([weights[w] for w in WORD.findall((text or "").lower())], float) for text in texts]
+        rows = [np.array([weights[w] for w in lower_words(text)], float) for text in texts]
         lengths = np.array([len(r) for r in rows], np.int64)
         chance = marginals(np.concatenate([*rows, np.empty(0)]), lengths, self.steps)[0]
         return np.split(chance, np.cumsum(lengths)[:-1]) if rows else []
@@ -115,12 +115,17 @@ class SpanTagger:
             yield score, [(*places[i], float(chance[i])) for i in toxic if i < len(places)]
 
 
+def lower_words(text: str | None) -> list[str]:
+    """The words of a text in lower case, found before that may change the text's length."""
+    return [word.lower() for word in WORD.findall(text or "")]
+
+
 def without_copies(texts: list[str]) -> list[str]:
     """Texts of which most of the smallest hashes of word triples have not been seen in
     an earlier one: copies of one toxic document would make all its words look toxic."""
     seen, kept = set(), []
     for text in texts:
-        tokens = WORD.findall((text or "").lower())
+        tokens = lower_words(text)
         triples = {xxhash.xxh64_intdigest(" ".join(t)) for t in zip(tokens, tokens[1:], tokens[2:])}
         smallest = set(sorted(triples)[:16])
         if 4 * len(smallest & seen) <= len(smallest):
@@ -132,7 +137,7 @@ def without_copies(texts: list[str]) -> list[str]:
 def toxic_features(toxic: list[str], clean: list[str]) -> set[str]:
     """Features whose odds to occur in a toxic text exceed those in a clean one for certain."""
     toxic, clean = without_copies(toxic), without_copies(clean)
-    bad, good = (Counter(f for t in texts for f in {f for w in set(WORD.findall((t or "").lower())) for f in features(w)})
+    bad, good = (Counter(f for t in texts for f in {f for w in set(lower_words(t)) for f in features(w)})
                  for texts in (toxic, clean))
     found = set()
     for feature, a in bad.items():
@@ -150,7 +155,7 @@ def _fit_chain(toxic: list[str], clean: list[str], marked: set[str]) -> SpanTagg
     hits, others = [], []
     for pair in zip_longest(toxic, clean):
         for text, is_toxic in zip(pair, (True, False)):
-            places = [place(w) for w in WORD.findall((text or "").lower())]
+            places = [place(w) for w in lower_words(text)]
             for at in range(0, len(places), STRETCH):
                 part = places[at:at + STRETCH]
                 kept = hits if min(part) < len(index) else others

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..operators.common import running_aggregate
 from ..session import stored
 
-MAGIC, BREAK = "WARC/1.1\r\n", "\r\n\r\n"
+MAGIC, BREAK = "WARC/{}\r\n", "\r\n\r\n"
+VERSION = "1.1"
 MIN_REVISIT = 100
 
 
@@ -44,7 +45,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     block = F.concat(http, F.when(again, "").otherwise(F.col("payload")))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]+", "%20")
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
+        F.lit(MAGIC.format(VERSION) + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name(F.col("page_id")), F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url,
         F.when(again, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                                      "\r\nWARC-Refers-To: "), name(F.col("_first")))).otherwise(""),
@@ -90,20 +91,27 @@ def _next_jumps(jumps: DataFrame) -> DataFrame:
     return stored(ahead.where("place is not null").select("file", "place", (-F.col("_ahead")).alias("next")), "next-jumps")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
     """All records of the WARC files in ``path``: ``file, record_type,
-    record_id, url, refers_to, digest, payload_bytes`` and ``payload`` (null for a revisit)."""
-    pieces = spark.read.text(path, lineSep=MAGIC).select(
+    record_id, url, refers_to, digest, payload_bytes`` and ``payload`` (null for a revisit).
+
+    All records are of one ``version`` of the format; files of another one are an error."""
+    magic = MAGIC.format(version)
+    pieces = spark.read.text(path, lineSep=magic).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"), "value",
-        (F.octet_length("value") + len(MAGIC)).cast("long").alias("bytes"),
+        (F.octet_length("value") + len(magic)).cast("long").alias("bytes"),
         F.substring_index("value", BREAK, 1).alias("head"))
-    step = F.octet_length("head") + 2 * len(BREAK) + len(MAGIC) + F.try_to_number(
+    step = F.octet_length("head") + 2 * len(BREAK) + len(magic) + F.try_to_number(
         _field("Content-Length"), F.lit("9" * 18)).cast("long")
-    pieces = stored(pieces.withColumn("step", step).drop("head"), "pieces")
+    # A record without a length goes on to the next start, so that it costs no other one.
+    pieces = stored(pieces.withColumn("step", F.coalesce(step, "bytes")).drop("head"), "pieces")
     placed = running_aggregate(pieces.select("file", "block", "seq", "bytes", "step"), ["file"], ["seq"],
                                F.col("block"), F.col("bytes"), "end").drop("_bucket")
     placed = stored(placed.withColumn("place", F.col("end") - F.col("bytes")), "places")
+    other = placed.where(F.col("place") == 0).where(F.col("bytes") > len(magic)).select("file").first()
+    if other:
+        raise ValueError(f"{other.file} does not start with a record of WARC/{version}")
     # A piece as long as its own header says ends where the next one starts. Only the others,
     # where the chain jumps over false starts, are nodes of the graph that the pointers cross.
     jumps = placed.where("place > 0 and not (step <=> bytes)").select("file", "place", (F.col("place") + F.col("step")).alias("next"))
@@ -120,7 +128,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         placed.where("place = 0").select("seq", F.lit(None).cast("long").alias("record"))), "partial")
     cut = (pieces.select("file", "seq", "value").join(partial.where("record is not null"), "seq").groupBy("file", "record")
            .agg(F.sort_array(F.collect_list(F.struct("seq", "value"))).alias("all"))
-           .select("file", F.array_join("all.value", MAGIC).alias("value")))
+           .select("file", F.array_join("all.value", magic).alias("value")))
     records = (pieces.select("file", "seq", "value").join(partial.select("seq"), "seq", "left_anti")
                .select("file", "value").unionByName(cut))
     head = F.substring_index("value", BREAK, 1)

@@ -1,6 +1,7 @@
 """Operators on documents against brute force, exact round trips and held-out labels."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -119,17 +120,20 @@ def test_quality_rejects_what_is_unusual_for_its_source(spark):
 
 
 def test_small_and_junk_heavy_sources_cannot_set_their_own_limits(spark):
-    """Made up: a clean source, one with two fifths of junk, one of a single junk text, and
-    a source of texts that all have many symbols."""
+    """Made up: a clean source, one with two fifths of junk, some of junk alone, and
+    a source of texts that all have many symbols, which is named as of another kind."""
     rng = random.Random(5)
     junk = lambda: _prose(rng, 80).replace(" ", "### ")
     code = lambda: _prose(rng, 80).replace(" ", " | ")
-    rows = [("clean", _prose(rng, 80), True) for _ in range(300)]
+    rows = [("clean", _prose(rng, 80), True) for _ in range(1000)]
     rows += [("mixed", _prose(rng, 80), True) for _ in range(36)] + [("mixed", junk(), False) for _ in range(24)]
-    rows += [("single", junk(), False)] + [("code", code(), True) for _ in range(60)]
+    rows += [(f"junk {n}", junk(), False) for n in (1, 49, 50, 60) for _ in range(n)]
+    rows += [("code", code(), True) for _ in range(60)]
     sources, texts, expected = zip(*rows)
-    kept = {r.doc_id: r.kept for r in quality.verdicts(documents(spark, texts, sources=sources)).collect()}
+    table = documents(spark, texts, sources=sources)
+    kept = {r.doc_id: r.kept for r in quality.verdicts(table, other_kinds=("code",)).collect()}
     assert kept == dict(enumerate(expected))
+    assert not any(r.kept for r in quality.verdicts(table).collect() if sources[r.doc_id] == "code")
 
 
 def test_mix_meets_the_targets(spark):
@@ -270,6 +274,42 @@ def test_filters_keep_the_columns_of_odd_tables(spark, stage):
     assert stage(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [mixing.mix, quality.keep_good, simhash.drop_near_duplicates, repeats.drop_repeats],
+                         ids=lambda f: f.__name__)
+def test_filters_take_any_extra_columns(spark, stage):
+    rng = random.Random(1)
+    names = ["row", "ranges", "kept", "_kept", "_first", "plays", "turn", "first", "id", "repeated_in", "words", "slot"]
+    table = documents(spark, [_prose(rng, 90) for _ in range(20)])
+    wide = table.withColumns({name: table.doc_id for name in names})
+    got = stage(wide)
+    assert got.columns == wide.columns and {r["ranges"] for r in got.collect()} == {r.doc_id for r in stage(table).collect()}
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("operator", [bpe.encode, token_counts.token_counts], ids=lambda f: f.__name__)
+def test_tokenizers_take_odd_and_empty_tables(spark, operator):
+    odd = odd_documents(spark)
+    assert operator(odd).count() == odd.count() and operator(odd.limit(0)).count() == 0
+
+
+@needs_tokenizers
+def test_long_pieces_are_not_remembered():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        costs = token_counts.PieceCosts(file.read(), [])
+    assert costs.count("語" * 5000) == costs.count("語" * 5000) > 1000 and not costs
+    assert costs.count("word word") == 2 and len(costs) == 1
+
+
+def test_toxic_words_are_found_where_lower_case_is_longer():
+    class Weights(dict):
+        def __missing__(self, word):
+            return -9.0
+
+    text = "İstanbul is a nice zonk place"
+    ((_, found),) = toxicity.SpanTagger().tag([text], Weights(zonk=9.0))
+    assert [text[start:end] for start, end, _ in found] == ["zonk"]
+
+
 def test_digest_of_an_untouched_text_is_that_of_its_bytes(spark):
     row = repeats.without_repeats(documents(spark, ["plain"])).first()
     assert hashlib.sha256(bytes(row.kept)).hexdigest() == hashlib.sha256(b"plain").hexdigest()

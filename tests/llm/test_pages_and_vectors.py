@@ -25,6 +25,19 @@ def test_archives_give_back_every_page(spark, tmp, compression):
                              2 if again else None)
 
 
+def test_other_archives_lose_no_record(spark, tmp):
+    """Made-up records of an older version, one of them without a length."""
+    record = lambda name, length: (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{name}>\r\n{length}\r\n"
+                                            "HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n")
+    full = "Content-Length: 23\r\n"
+    with open(f"{tmp}/a.warc", "w", newline="") as file:
+        file.write(record("a", full) + record("b", "") + record("c", full) + record("d", full))
+    with pytest.raises(ValueError, match="WARC/1.1"):
+        warc.read_archive(spark, f"{tmp}/a.warc")
+    got = warc.read_archive(spark, f"{tmp}/a.warc", version="1.0").collect()
+    assert sorted((r.record_id, r.payload) for r in got) == [(f"<{n}>", "body") for n in "abcd"]
+
+
 def test_empty_archives_have_no_records(spark, tmp):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), tmp + "/none")
     assert warc.page_records(spark, tmp + "/none").count() == 0
