@@ -25,8 +25,8 @@ from ..operators.games import END, MOVE, SPECIAL, START
 from ..session import ship_package
 
 GAME_STATE_OUTPUT = ("game_id long, user_id string, points long, last_action int, "
-                     "specials_used long, is_open boolean")
-GAME_STATE_STORE = "points long, last_action int, specials long, ended boolean, last_seq long"
+                     "specials_used long, is_open boolean, since long")
+GAME_STATE_STORE = "points long, last_action int, specials long, ended boolean, last_seq long, since long"
 
 
 def stream_move_histogram(events: DataFrame) -> DataFrame:
@@ -58,16 +58,16 @@ def _game_state_updater(ended_retention_ms: int | None, open_expiry_ms: int | No
             state.remove()
             return
         if state.exists:
-            points, last_action, specials, ended, last_seq = state.get
+            points, last_action, specials, ended, last_seq, since = state.get
         else:
-            points, last_action, specials, ended, last_seq = 0, None, 0, False, None
+            points, last_action, specials, ended, last_seq, since = 0, None, 0, False, None, None
         rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
         for seq, kind, number, delta in zip(rows["seq"], rows["action_type"],
                                             rows["action_number"], rows["points_added"]):
             seq = int(seq)
             if seq == last_seq:
                 continue
-            last_seq = seq
+            last_seq, since = seq, seq if since is None else since
             kind = None if kind is None or (isinstance(kind, float) and pd.isna(kind)) else kind
             if kind not in (START, END):
                 points += _num(delta) or 0
@@ -78,13 +78,13 @@ def _game_state_updater(ended_retention_ms: int | None, open_expiry_ms: int | No
                 specials += 1
             if kind == END:
                 ended = True
-        state.update((points, last_action, specials, ended, last_seq))
+        state.update((points, last_action, specials, ended, last_seq, since))
         expiry = ended_retention_ms if ended else open_expiry_ms
         if expiry:
             state.setTimeoutDuration(expiry)
         yield pd.DataFrame({"game_id": [game_id], "user_id": [user_id], "points": [points],
                             "last_action": pd.array([last_action], dtype="Int32"),
-                            "specials_used": [specials], "is_open": [not ended]})
+                            "specials_used": [specials], "is_open": [not ended], "since": [since]})
     return update
 
 
@@ -95,8 +95,10 @@ def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
     A game's state is five numbers. After its end only what late rows need
     is kept (points, last number, specials, the ended flag and the last
     seq); ``ended_retention_ms`` frees it after that much processing time
-    without new rows, and ``open_expiry_ms`` expires abandoned open games.
-    Both default to keeping state, which keeps late rows exact. Expiry needs
+    without new rows, and ``open_expiry_ms`` expires abandoned open games. A late
+    row after that starts a new state, which counts from zero; ``since`` is the seq
+    of the first row that a state counts, and ``joined_game_states`` adds up the
+    states of a game. Both default to keeping state. Expiry needs
     a continuous (processing-time) trigger: with a timeout configured Spark
     keeps running empty batches to check it, so an ``availableNow`` run
     would not finish.
@@ -111,6 +113,13 @@ def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
         GAME_STATE_STORE, "update", timeout)
 
 
+def joined_game_states(states: DataFrame) -> DataFrame:
+    """One row per game and player from the last emitted row of each of its states."""
+    return states.groupBy("game_id", "user_id").agg(
+        F.sum("points").alias("points"), F.max("last_action").alias("last_action"),
+        F.sum("specials_used").alias("specials_used"), F.bool_and("is_open").alias("is_open"))
+
+
 OVERLAP_OUTPUT = "seq long, user_id string, game_id long, open_games long"
 
 

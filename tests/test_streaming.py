@@ -48,7 +48,8 @@ def _whole_log(spark):
 
 def test_stream_game_states_match_batch_after_restarts(spark, tmp):
     sink = _run(spark, tmp, jobs.stream_game_states, "update")
-    got = sinks.latest(spark, sink, ["game_id", "user_id"], jobs.GAME_STATE_OUTPUT + ", batch_id int")
+    got = jobs.joined_game_states(sinks.latest(spark, sink, ["game_id", "user_id", "since"],
+                                               jobs.GAME_STATE_OUTPUT + ", batch_id int"))
     expected = games.game_states(_whole_log(spark))
     assert bag(got) == bag(expected.select(*got.columns))
     state = {r.game_id: r for r in got.collect()}
@@ -135,3 +136,30 @@ def test_raw_files_are_landed_once_across_a_restart(spark, tmp):
     assert landed == [("a.json", 3), ("a.json", 3), ("a.json", 5), ("b.json", 1), ("b.json", 2), ("c.json", 9)]
     bad = sorted((r.file_name, r.body.strip()) for r in spark.read.parquet(f"{tmp}/bad").collect())
     assert bad == [("a.json", '{\n   "game": 4,'), ("a.json", "} tail"), ("b.json", "junk")]
+
+
+def test_a_late_row_after_expiry_still_counts(spark):
+    import pandas as pd
+
+    class State:
+        """Keeps one game's state like the engine does."""
+        exists = hasTimedOut = False
+
+        def update(self, values):
+            self.exists, self.get = True, values
+
+        def remove(self):
+            self.exists = False
+
+        def setTimeoutDuration(self, _):
+            pass
+
+    rows = lambda *r: iter([pd.DataFrame(r, columns=["seq", "action_type", "action_number", "points_added"])])
+    update, state = jobs._game_state_updater(1, 1), State()
+    emitted = list(update((7, "u"), rows((1, "gameStart", 1, None), (2, "Move", 2, 5), (3, "gameEnd", 9, None)), state))
+    state.hasTimedOut = True
+    assert list(update((7, "u"), iter([]), state)) == [] and not state.exists
+    state.hasTimedOut = False
+    emitted += list(update((7, "u"), rows((8, "specialMove", 4, -2)), state))
+    states = spark.createDataFrame(pd.concat(emitted).astype({"last_action": "int64"}))
+    assert [tuple(r) for r in jobs.joined_game_states(states).collect()] == [(7, "u", 3, 9, 1, False)]
