@@ -154,6 +154,22 @@ def test_mix_meets_the_targets(spark):
     assert [r.doc_id for r in rows] == [r.doc_id for r in mixing.schedule(documents(spark, texts, sources=sources)).collect()]
 
 
+def test_mix_equals_a_queue_of_single_words(spark):
+    """Every word is queued with its own virtual time, and the first ones up to the budget are played."""
+    rng = random.Random(6)
+    texts = [_prose(rng, rng.choice([0, 3, 40, 900])) for _ in range(120)]
+    rows = mixing.schedule(documents(spark, texts, sources=[rng.choice("aaabc") for _ in texts])).collect()
+    queues, words = {}, []
+    for r in rows:
+        queues.setdefault(r.source, []).append(r)
+    for queue in queues.values():
+        played = [r.doc_id for r in queue * 2 for _ in range(r.size)]
+        words += [((i + 0.5) / queue[0].target, doc_id) for i, doc_id in enumerate(played)]
+    budget = round(1.5 * sum(r.size for r in rows))
+    taken = Counter(doc_id for _, doc_id in sorted(words)[:budget])
+    assert sum(abs(r.taken - taken[r.doc_id]) for r in rows) <= 2 * len(queues)
+
+
 @needs_tokenizers
 def test_encoding_equals_the_library(spark):
     codec = None
