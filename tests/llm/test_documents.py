@@ -239,7 +239,7 @@ def test_license_notices_are_found_at_their_place(spark):
     texts = ["first line\n" + notice + "\nlast", "released under the MIT  licence", "the MIT license is short", None,
              "This work is licensed under the GNU General Public License, version 2."]
     got = {r.doc_id: r for r in licenses.license_notices(documents(spark, texts)).collect()}
-    assert [got[i].license for i in range(5)] == ["CC-BY-NC-4.0", None, None, None, "GPL-2.0"]
+    assert [got[i].license for i in range(5)] == ["CC-BY-NC-4.0", "MIT", None, None, "GPL-2.0"]
     assert texts[0][got[0].notices[0].start:got[0].notices[0].end] == notice and got[0].dice == 1.0
 
 
@@ -261,6 +261,38 @@ def test_each_license_is_reported_under_its_own_name(name, text):
     assert [notice["license"] for notice in found] == [name]
 
 
+@pytest.mark.parametrize("name, text", [
+    ("MIT", "SPDX-License-Identifier: MIT"), ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"), ("MIT", "MIT License"),
+    ("CC-BY-SA-3.0", "SPDX-License-Identifier: CC-BY-SA-3.0"), ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("Apache-2.0", "                 Apache License\n           Version 2.0, January 2004"), ("MIT", "Released under the MIT Licence"),
+    ("ISC", "Licensed under the ISC License"), ("BSL-1.0", "Boost Software License - Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"), ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0"), ("CC-BY-2.5", "Licensed under CC BY 2.5"), ("CC-BY-2.0", "Licensed under CC BY 2.0"),
+    ("CC-BY-NC-SA-3.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.")])
+def test_tags_headings_and_short_notices_are_found(name, text):
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8, licenses.HEADINGS)
+    for whole in (text, "Some words.\n" + text + "\nMore words stand here."):
+        assert [notice["license"] for notice in index.scan(whole)] == [name]
+
+
+def test_windows_equal_a_comparison_at_every_word():
+    """The texts are notices with words lost, repeated and put between, made up for the test."""
+    rng, index = random.Random(8), licenses.TemplateIndex(licenses.TEMPLATES, 0.8, licenses.HEADINGS)
+    for _ in range(60):
+        words = []
+        for _, text in rng.sample(licenses.TEMPLATES, 3):
+            words += [w for w in licenses.tokens(text) for _ in range(rng.choice([1] * 18 + [0, 2]))] + ["other"] * rng.randint(0, 3)
+        expected = set()
+        for i, template in enumerate(index.sets):
+            for at in range(len(words) - 1):
+                window = words[at:at + index.lengths[i]]
+                pairs = set(zip(window, window[1:]))
+                if ((words[at], words[at + 1]) in template and not licenses.TELLING & set(window) - index.telling[i]
+                        and 2 * len(pairs & template) / (len(pairs) + len(template)) >= 0.8 - 1e-12):
+                    expected.add((i, at))
+        assert {(i, at) for _, _, i, at, _ in index.matches(words)} == expected
+
+
 def test_notices_are_found_inside_lines_and_comments():
     """The copyright lines are made up."""
     index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8)
