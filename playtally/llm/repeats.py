@@ -8,10 +8,9 @@ with a smaller id. All such strings of all documents are compared, in suffix ord
    strings around it. Only the hashes travel.
 2. The stretches of text around shared hashes travel to the bucket of their hash. Equal
    stretches are settled by lookup. Where stretches with the same hash differ, their
-   suffixes are sorted by their first ``length`` bytes, ties by document. The longest
-   previous factor of a suffix comes from its previous or next smaller position; cut at
-   ``length`` bytes it is full exactly if the head of its run of ties is from an
-   earlier document.
+   suffixes are sorted. In suffix order, the longest previous factor of a suffix is what
+   it shares with the nearest suffix of an earlier document before it or after it. Where
+   that factor reaches ``length`` bytes, they go; the first copy has none and stays.
 
 Both steps run on small groups of documents first, and a hash or stretch leaves its
 group once at most, however many documents share it. Buckets have a fixed mean size.
@@ -73,24 +72,36 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         ranks, width = (ranks[:-step] << np.uint64(32)) | ranks[step:], width + step
 
 
-def earlier_copies(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For the pieces of text laid end to end in ``data``: whether each string of
-    ``length`` bytes inside a piece also starts in a piece of a smaller owner. Returns one
-    flag per place, false where no whole string starts."""
+def previous_factors(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Longest previous factors of the pieces of text laid end to end in ``data``: how many
+    bytes from each place on, ``length`` at most, also start in a piece of a smaller owner.
+    Factors of less than ``length`` bytes are of no use here and count as none.
+
+    Suffixes that share less than ``length`` bytes with both neighbours in suffix order
+    are left out before smaller positions are sought. Among the others, a smaller
+    position before or after a suffix shows in the running minima from both ends of
+    the run that shares ``length`` bytes."""
     ends = np.cumsum(sizes)
     inside = np.ones(len(data), bool)
     for back in range(1, length):
         inside[ends - back] = False
     starts = np.flatnonzero(inside)
-    flags = np.zeros(len(data), bool)
+    factors = np.zeros(len(data), np.int32)
     if len(starts):
-        rank, owner = suffix_ranks(data, length)[starts], np.repeat(owners, sizes)[starts]
-        order = np.lexsort((owner, rank))
-        rank, owner = rank[order], owner[order]
-        head = np.concatenate(([True], rank[1:] != rank[:-1]))
-        first = owner[head][np.cumsum(head) - 1]
-        flags[starts[order[owner > first]]] = True
-    return flags
+        rank = suffix_ranks(data, length)[starts]
+        order = np.argsort(rank, kind="stable")
+        rank = rank[order]
+        shared = np.concatenate(([False], rank[1:] == rank[:-1], [False]))
+        near = shared[1:] | shared[:-1]
+        place, run = starts[order[near]], np.cumsum(~shared[:-1][near])
+        names, position = np.unique(owners, return_inverse=True)
+        position = np.repeat(position, sizes)[place]
+        # Runs are set apart by more than any position, so that the minima start anew in each.
+        apart = run * len(names)
+        before = np.minimum.accumulate(position - apart) + apart
+        after = np.minimum.accumulate((position + apart)[::-1])[::-1] - apart
+        factors[place[np.minimum(before, after) < position]] = length
+    return factors
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,8 +250,8 @@ def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFra
         part = rest.assign(part=part).groupby("key")["part"].transform("min").to_numpy()
         for _, some in rest.groupby(part):
             size = some["text"].str.len().to_numpy(np.int64)
-            flags = earlier_copies(np.frombuffer(b"".join(some["text"]), np.uint8), size, some["doc_id"].to_numpy(), length)
-            a, b = _runs(flags)
+            text = np.frombuffer(b"".join(some["text"]), np.uint8)
+            a, b = _runs(previous_factors(text, size, some["doc_id"].to_numpy(), length) == length)
             begins = np.cumsum(size) - size
             piece = np.searchsorted(begins, a, side="right") - 1
             found = some.iloc[piece]

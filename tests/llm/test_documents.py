@@ -71,6 +71,17 @@ def test_merged_spans_match_a_set_of_bytes():
     assert (spans["stop"] - spans["start"]).sum() == len(want)
 
 
+def test_previous_factors_match_a_search_for_every_string():
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        pieces = [bytes(rng.integers(97, 99, rng.integers(12, 60)).astype(np.uint8)) for _ in range(12)]
+        owners = rng.integers(-3, 5, len(pieces))
+        got = repeats.previous_factors(np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces]), owners, 12)
+        expected = [12 if len(piece) - at >= 12 and any(o < owner and piece[at:at + 12] in other for o, other in zip(owners, pieces))
+                    else 0 for owner, piece in zip(owners, pieces) for at in range(len(piece))]
+        assert got.tolist() == expected
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng = random.Random(8)
     texts = [_prose(rng, rng.randint(0, 80)) for _ in range(80)]
