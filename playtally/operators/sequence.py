@@ -132,23 +132,38 @@ def overlapping_games(events: DataFrame) -> DataFrame:
             .select("seq", "user_id", "game_id", "open_games"))
 
 
+def _win_islands(ends: DataFrame, keys: list[str], win_label: str) -> DataFrame:
+    """Wins and ends of each island of ``keys``: a running count of non-winning ends
+    (skew-safe per key) numbers the islands, and each island's wins form one streak."""
+    is_win = F.coalesce(F.col("game_status") == win_label, F.lit(False))
+    rows = bucketed_distinct(ends, keys, _seq_bucket(), [*keys, "game_status"])
+    counted = running_aggregate(rows, keys, ["seq"], F.col("_bucket"),
+                                F.when(is_win, 0).otherwise(1).cast("long"), "_island")
+    return (counted.groupBy(*keys, "_island")
+            .agg(F.count_if(is_win).alias("_wins"), F.count(F.lit(1)).alias("_ends")))
+
+
+def _finished_games(events: DataFrame) -> DataFrame:
+    return events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull() & (F.col("action_type") == END))
+
+
 def player_streaks(events: DataFrame, win_label: str = "WIN") -> DataFrame:
     """Per player, over finished games in log order (end rows, copies once):
     finished games, the longest run of consecutive ends recorded exactly as
-    ``win_label`` and the run still going at the latest end.
-
-    Gaps and islands: a running count of non-winning ends (skew-safe per
-    player) numbers the islands, and each island's wins form one streak."""
-    t = F.col("action_type")
-    ends = bucketed_distinct(events.where(F.col("game_id").isNotNull() & F.col("user_id").isNotNull()
-                                          & (t == END)), ["user_id"], _seq_bucket(),
-                             ["user_id", "game_status"])
-    is_win = F.coalesce(F.col("game_status") == win_label, F.lit(False))
-    counted = running_aggregate(ends, ["user_id"], ["seq"], F.col("_bucket"),
-                                F.when(is_win, 0).otherwise(1).cast("long"), "_island")
-    islands = (counted.groupBy("user_id", "_island")
-               .agg(F.count_if(is_win).alias("_wins"), F.count(F.lit(1)).alias("_ends")))
-    return islands.groupBy("user_id").agg(
+    ``win_label`` and the run still going at the latest end."""
+    return _win_islands(_finished_games(events), ["user_id"], win_label).groupBy("user_id").agg(
         F.sum("_ends").alias("finished"),
         F.max("_wins").alias("longest_win_streak"),
         F.max_by("_wins", "_island").alias("current_win_streak"))
+
+
+def player_streaks_by_game_length(events: DataFrame, full_length: int = 9, win_label: str = "WIN") -> DataFrame:
+    """Finished games and longest win streak per player, apart for games that ended before
+    action ``full_length`` and for the others: shows whether short games distort streaks.
+
+    Games of one kind neither break nor lengthen a streak of the other. Ends without an
+    action number are left out."""
+    ends = (_finished_games(events).where(F.col("action_number").isNotNull())
+            .withColumn("ended_early", F.col("action_number") < full_length))
+    return _win_islands(ends, ["user_id", "ended_early"], win_label).groupBy("user_id", "ended_early").agg(
+        F.sum("_ends").alias("finished"), F.max("_wins").alias("longest_streak"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.pricing import format_amount
 from ..functions.render import cell_label, json_object
-from ..operators.billing import sender_bills
+from ..operators.billing import sender_bills, sender_invoices
 from ..operators.cleaning import checked_actions, clean_actions
 from ..operators.players import (activity_row_use, summarize_activity, summarize_players,
                                  summary_row_is_valid)
@@ -243,6 +243,23 @@ def clean_game_log_job(events: DataFrame, clean_path: str, quarantine_path: str,
     return JobResult(events.sparkSession.read.parquet(clean_path), int(counts["a"]), int(counts["r"]))
 
 
+def invoice_senders_job(messages: DataFrame, output_path: str, period_size: int = 1000,
+                        until: int | None = None) -> DataFrame:
+    """Add the invoices that are missing from the table at ``output_path`` and return the table.
+
+    An invoice that is stored already is never written again, so running the job once more
+    for the same periods, or after a run that broke off, charges nobody twice. Periods from
+    ``until`` on are left for a later run: while messages still arrive, name the period
+    that is not over yet, because its invoice would stay as it is."""
+    invoices = sender_invoices(messages, period_size)
+    if until is not None:
+        invoices = invoices.where(F.col("period") < until)
+    invoices.limit(0).write.mode("ignore").parquet(output_path)
+    reader = messages.sparkSession.read.schema(invoices.schema)
+    invoices.join(reader.parquet(output_path), ["user_id", "period"], "left_anti").write.mode("append").parquet(output_path)
+    return reader.parquet(output_path)
+
+
 def write_merged_ranking(lines: DataFrame, output_path: str, mode: str = REFUSE) -> JobResult:
     """Merge ``word<TAB>count`` texts in column ``line`` into one total per
     word and write ``n<TAB>word`` lines by descending count, ties by word."""

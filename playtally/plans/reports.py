@@ -150,6 +150,10 @@ def sender_bills(spark, folder):
     return billing.sender_bills(_messages(spark, folder))
 
 
+def sender_invoices(spark, folder):
+    return jobs.invoice_senders_job(_messages(spark, folder), scratch_path(spark, "invoices"))
+
+
 def top_senders_by_bill(spark, folder, k: int = 20):
     return billing.top_senders_by_bill(_messages(spark, folder), k)
 
@@ -283,6 +287,10 @@ def player_streaks(spark, folder):
     return sequence.player_streaks(_events(spark, folder))
 
 
+def player_streaks_by_game_length(spark, folder):
+    return sequence.player_streaks_by_game_length(_events(spark, folder))
+
+
 def record_reject_summary(spark, folder):
     return records.record_reject_summary(tables.game_records(spark, folder),
                                          tables.message_records(spark, folder))

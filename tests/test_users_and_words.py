@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from playtally.operators import billing
 from playtally.operators.capacity import concurrent_games
 from playtally.operators.influence import counted_replies, user_influence
 from playtally.operators.search import find_messages, write_index
+from playtally.plans import jobs
 from playtally.plans.jobs import clean_game_log_job
 from playtally.sources import tables
 from tests.helpers import game_log, message_log
@@ -70,3 +72,17 @@ def test_games_stay_open_across_stretches(spark):
                            '{"game": 1, "seq": 25, "action": {"actionType": "Move"}}'])
     got = sorted(tuple(r) for r in concurrent_games(log, stretch=10, limit=1).collect())
     assert got == [(0, 2, 0, 2, 2, True), (1, 0, 1, 1, 1, False), (2, 0, 0, 1, 1, False)]
+
+
+def test_invoices_credit_the_discount_and_never_charge_twice(spark, tmp_path):
+    path = str(tmp_path / "invoices")
+    rows = [(i, "a", "public", "all", None, "x") for i in range(120)] + [(119, "b", "public", "all", None, "x" * 101)]
+    first = jobs.invoice_senders_job(message_log(spark, rows[:60]), path, period_size=50, until=1)
+    assert [(r.user_id, r.period, r.total_messages, str(r.amount)) for r in first.collect()] == [("a", 0, 50, "3.00")]
+    for _ in range(2):
+        again = jobs.invoice_senders_job(message_log(spark, rows), path, period_size=50)
+        assert sorted((r.user_id, r.period, r.total_messages, str(r.amount)) for r in again.collect()) == [
+            ("a", 0, 50, "3.00"), ("a", 1, 100, "3.00"), ("a", 2, 120, "0.84"), ("b", 2, 1, "0.21")]
+    whole = billing.sender_invoices(message_log(spark, rows), period_size=20)
+    assert {r.period: str(r.amount) for r in whole.where("user_id = 'a'").collect()} == {
+        0: "1.20", 1: "1.20", 2: "1.20", 3: "1.20", 4: "1.20", 5: "0.84"}
