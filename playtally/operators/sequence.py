@@ -40,14 +40,15 @@ def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select("seq", "game_id", "action_number", *columns).repartition("game_id").distinct()
 
 
-def _delta():
+def points_step():
+    """What a row adds to the points of its game."""
     t = F.col("action_type")
     return (F.when(t.isin(START, END), F.lit(0))
             .otherwise(F.coalesce(F.col("points_added"), F.lit(0))).cast("long"))
 
 
 def with_running_points(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("running_points", F.sum(_delta()).over(
+    return rows.withColumn("running_points", F.sum(points_step()).over(
         in_game().rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 

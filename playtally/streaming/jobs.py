@@ -9,6 +9,9 @@ with ``applyInPandasWithState``. The log arrives in seq order and copies
 of a row share its seq, so copies are adjacent: each key remembers the
 last seq it applied and skips a row carrying the same seq again, which
 counts copies once even when they straddle two micro-batches.
+
+A game has few rows, and a call into Python costs more than they do. So games
+with neighbouring ids share one state, a small table, and one call.
 """
 
 from __future__ import annotations
@@ -16,14 +19,19 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import billing, cells, players, words
 from ..operators.games import END, MOVE, SPECIAL, START
+from ..operators.sequence import points_step
 from ..session import ship_package
 
+#: Games whose ids are equal but for this many last bits share one state.
+NEIGHBOUR_BITS = 10
+
 GAME_STATE_OUTPUT = ("game_id long, user_id string, points long, last_action int, "
                      "specials_used long, is_open boolean, since long")
 GAME_STATE_STORE = "points long, last_action int, specials long, ended boolean, last_seq long, since long"
@@ -47,6 +55,22 @@ def stream_sender_bills(messages: DataFrame) -> DataFrame:
     return billing.sender_bills(messages)
 
 
+def _neighbours():
+    return F.shiftright("game_id", NEIGHBOUR_BITS).alias("neighbours")
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(rows, preserve_index=False).replace_schema_metadata()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(data)).read_all().to_pandas()
+
+
 def _num(value):
     return None if value is None or pd.isna(value) else int(value)
 
@@ -88,6 +112,24 @@ def _game_state_updater(ended_retention_ms: int | None, open_expiry_ms: int | No
     return update
 
 
+#: How the states of a game add up. A single row of the log is a state too.
+STATE_SUMS = {"points": "sum", "last_action": "max", "specials_used": "sum", "ended": "max",
+              "since": "min", "last_seq": "max", "touched": "max"}
+
+
+def _neighbour_states_updater(key, batches, state):
+    """Add new rows to the states of neighbouring games and return the states they touch."""
+    rows = pd.concat(list(batches), ignore_index=True).drop(columns="neighbours").assign(touched=True)
+    known = _unpacked(state.get[0]).assign(touched=False) if state.exists else rows.iloc[:0]
+    copies = rows["last_seq"].duplicated() | rows["last_seq"].isin(known["last_seq"])
+    rows.loc[copies, ["points", "specials_used"]] = 0
+    rows = pd.concat([known, rows], ignore_index=True) if len(known) else rows
+    states = rows.groupby(["game_id", "user_id"], dropna=False, sort=False, as_index=False).agg(STATE_SUMS)
+    state.update((_packed(states.drop(columns="touched")),))
+    yield states[states["touched"]].assign(is_open=~states["ended"])[[
+        "game_id", "user_id", "points", "last_action", "specials_used", "is_open", "since"]]
+
+
 def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
                        open_expiry_ms: int | None = None) -> DataFrame:
     """Changed game states per micro-batch (update mode).
@@ -101,16 +143,23 @@ def stream_game_states(events: DataFrame, ended_retention_ms: int | None = None,
     states of a game. Both default to keeping state. Expiry needs
     a continuous (processing-time) trigger: with a timeout configured Spark
     keeps running empty batches to check it, so an ``availableNow`` run
-    would not finish.
+    would not finish. It also needs a timer, and so a state and a call, for each
+    game; without expiry, neighbouring games share them.
     """
     ship_package(events.sparkSession)
-    rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")).select(
-        "game_id", "user_id", "seq", "action_type", "action_number", "points_added")
-    timeout = (GroupStateTimeout.ProcessingTimeTimeout if (ended_retention_ms or open_expiry_ms)
-               else GroupStateTimeout.NoTimeout)
-    return rows.groupBy("game_id", "user_id").applyInPandasWithState(
-        _game_state_updater(ended_retention_ms, open_expiry_ms), GAME_STATE_OUTPUT,
-        GAME_STATE_STORE, "update", timeout)
+    rows = events.where(F.col("game_id").isNotNull() & F.col("has_action"))
+    if ended_retention_ms or open_expiry_ms:
+        return rows.select("game_id", "user_id", "seq", "action_type", "action_number", "points_added").groupBy(
+            "game_id", "user_id").applyInPandasWithState(
+                _game_state_updater(ended_retention_ms, open_expiry_ms), GAME_STATE_OUTPUT,
+                GAME_STATE_STORE, "update", GroupStateTimeout.ProcessingTimeTimeout)
+    is_a = lambda kind: F.coalesce(F.col("action_type") == kind, F.lit(False))
+    singles = rows.select(
+        _neighbours(), "game_id", "user_id", points_step().alias("points"), F.col("action_number").alias("last_action"),
+        is_a(SPECIAL).cast("long").alias("specials_used"), is_a(END).alias("ended"),
+        F.col("seq").alias("since"), F.col("seq").alias("last_seq"))
+    return singles.groupBy("neighbours").applyInPandasWithState(
+        _neighbour_states_updater, GAME_STATE_OUTPUT, "states binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def joined_game_states(states: DataFrame) -> DataFrame:

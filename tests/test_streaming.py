@@ -74,6 +74,18 @@ def test_stream_rule_alert_is_withdrawn_by_a_late_move(spark, tmp):
     assert bag(final) == bag(sequence.rule_violations(_whole_log(spark)))
 
 
+def _states_kept(spark, tmp, build, mode):
+    """States that a stream keeps for the made-up log's three games."""
+    inbox, sink, ckpt = (os.path.join(tmp, n) for n in ("inbox", "sink", "ckpt"))
+    _write_batch(spark, inbox, BATCHES[0] + BATCHES[1] + BATCHES[2])
+    query = sinks.run_stream(build(sources.game_action_stream(spark, inbox)), sink, ckpt, mode)
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+
+def test_game_states_of_neighbouring_games_share_a_call(spark, tmp):
+    assert _states_kept(spark, tmp, jobs.stream_game_states, "update") == 1
+
+
 def test_stream_ingest_lands_every_body_once(spark, tmp):
     from playtally.sources.records import land_game_records, game_record_rejects
     from playtally.streaming.sources import RECORDS_SCHEMA
