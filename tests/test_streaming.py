@@ -86,6 +86,10 @@ def test_game_states_of_neighbouring_games_share_a_call(spark, tmp):
     assert _states_kept(spark, tmp, jobs.stream_game_states, "update") == 1
 
 
+def test_rule_alerts_of_neighbouring_games_share_a_call(spark, tmp):
+    assert _states_kept(spark, tmp, jobs.stream_rule_violations, "append") == 1
+
+
 def test_stream_ingest_lands_every_body_once(spark, tmp):
     from playtally.sources.records import land_game_records, game_record_rejects
     from playtally.streaming.sources import RECORDS_SCHEMA
