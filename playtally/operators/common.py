@@ -19,6 +19,21 @@ from ..session import checkpoint_dir
 
 
 SEQ_SPREAD_BITS = 16
+#: Rows of a log that one task de-duplicates, sorts and aggregates, on average.
+TASK_ROWS = 1 << 19
+
+
+def dealt_out(rows: DataFrame, log: DataFrame, *keys: str, task_rows: int | None = None) -> DataFrame:
+    """``rows``, selected from ``log``, hash-partitioned by ``keys``.
+
+    A long log goes to more tasks than the session's number of shuffle partitions, so that
+    the memory of a task does not grow with the log. Counting a Parquet table's rows
+    reads no column."""
+    spark = log.sparkSession
+    tasks = 1 + log.count() // (task_rows or TASK_ROWS)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
 
 
 def distinct_by(df: DataFrame, key: str, columns: list[str],
@@ -40,8 +55,7 @@ def distinct_by(df: DataFrame, key: str, columns: list[str],
     if group is None:
         return df.select(*wanted).distinct()
     spread = F.shiftright(F.col(key), SEQ_SPREAD_BITS).alias("_spread")
-    return (df.select(*wanted, spread).repartition(group, "_spread")
-            .distinct().drop("_spread"))
+    return dealt_out(df.select(*wanted, spread), df, group, "_spread").distinct().drop("_spread")
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -110,9 +124,7 @@ def bucketed_distinct(df: DataFrame, keys: list[str], bucket: Column, columns: l
     totals and the per-(key, bucket) window of ``running_aggregate`` share one
     exchange of the rows; a hot key is still spread over its buckets."""
     wanted = [key] + [c for c in columns if c != key]
-    return (df.select(*wanted, bucket.alias("_bucket"))
-            .repartition(*keys, "_bucket")
-            .distinct())
+    return dealt_out(df.select(*wanted, bucket.alias("_bucket")), df, *keys, "_bucket").distinct()
 
 
 def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import bucketed_distinct, running_aggregate
+from .common import bucketed_distinct, dealt_out, running_aggregate
 from .games import END, MOVE, SPECIAL, START, outcome_rule
 
 GAME_ORDER = ["action_number", "seq"]
@@ -37,7 +37,7 @@ def numbered_game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     """Game rows that have an action number, copies counted once, partitioned by game."""
     rows = events.where(F.col("game_id").isNotNull() & F.col("has_action")
                         & F.col("action_number").isNotNull())
-    return rows.select("seq", "game_id", "action_number", *columns).repartition("game_id").distinct()
+    return dealt_out(rows.select("seq", "game_id", "action_number", *columns), events, "game_id").distinct()
 
 
 def points_step():
