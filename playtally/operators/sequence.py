@@ -70,12 +70,9 @@ def action_sequence(events: DataFrame) -> DataFrame:
 
 def late_actions(events: DataFrame) -> DataFrame:
     """Actions logged after a higher-numbered action of the same game."""
-    rows = bucketed_distinct(events.where(F.col("game_id").isNotNull()
-                                          & F.col("action_number").isNotNull()),
-                             ["game_id"], _seq_bucket(), ["game_id", "action_number"])
-    earlier = running_aggregate(rows, ["game_id"], ["seq"], F.col("_bucket"),
-                                F.col("action_number"), "max_earlier", how="max", inclusive=False)
-    return (earlier.where(F.col("max_earlier") > F.col("action_number"))
+    before = Window.partitionBy("game_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return (numbered_game_rows(events, []).withColumn("max_earlier", F.max("action_number").over(before))
+            .where(F.col("max_earlier") > F.col("action_number"))
             .select("seq", "game_id", "action_number", "max_earlier"))
 
 

@@ -11,6 +11,7 @@ from .helpers import game_log
 
 REPORTS = {
     "action_sequence": sequence.action_sequence,
+    "late_actions": sequence.late_actions,
 }
 
 
