@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import distinct_by
+from .common import dealt_out, distinct_by
 
 START, END = "gameStart", "gameEnd"
 MOVE, SPECIAL = "Move", "specialMove"
@@ -17,9 +17,12 @@ OUTCOME_THRESHOLD = 40
 
 def game_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a game and an action object, copies (same seq) counted once,
-    projected to ``columns`` (plus ``seq``)."""
-    return distinct_by(events.where(F.col("game_id").isNotNull() & F.col("has_action")), "seq",
-                       columns, group="game_id" if "game_id" in columns else None)
+    projected to ``columns`` (plus ``seq``). With ``game_id`` among them, the rows of a
+    game, which are few, lie in one task, so that grouping by it moves nothing again."""
+    rows = events.where(F.col("game_id").isNotNull() & F.col("has_action"))
+    if "game_id" in columns:
+        return dealt_out(rows.select("seq", *columns), events, "game_id").distinct()
+    return distinct_by(rows, "seq", columns)
 
 
 def game_states(events: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ import re
 
 import pytest
 
-from playtally.operators import common, sequence
+from playtally.operators import common, games, sequence
 
 from .helpers import game_log
 
 REPORTS = {
     "action_sequence": sequence.action_sequence,
     "late_actions": sequence.late_actions,
+    "special_move_usage": games.special_move_usage,
 }
 
 
