@@ -13,6 +13,7 @@ REPORTS = {
     "action_sequence": sequence.action_sequence,
     "late_actions": sequence.late_actions,
     "special_move_usage": games.special_move_usage,
+    "game_summaries": games.game_summaries,
 }
 
 
