@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from playtally.operators import common, games, sequence
+from playtally.operators import common, games, outcome_model, sequence
 
 from .helpers import game_log
 
@@ -14,6 +14,7 @@ REPORTS = {
     "late_actions": sequence.late_actions,
     "special_move_usage": games.special_move_usage,
     "game_summaries": games.game_summaries,
+    "opening_features": outcome_model.opening_features,
 }
 
 
