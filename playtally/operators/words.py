@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import STOP_WORDS, is_stop_word, stripped_pieces
-from .common import distinct_by, top_with_ties, with_positions
+from .common import dealt_out, top_with_ties, with_positions
+
+
+#: Messages whose words one task counts by message.
+TASK_MESSAGES = 1 << 15
 
 
 def message_words(messages: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -77,7 +81,8 @@ def word_message_frequency(messages: DataFrame) -> DataFrame:
     """Per word: distinct messages containing it and occurrences in them.
     De-duplication by message id and the per-message count share one
     exchange (both cluster by message id)."""
-    unique = distinct_by(messages.where(F.col("text").isNotNull()), "message_id", ["text"])
+    texts = messages.where(F.col("text").isNotNull()).select("message_id", "text")
+    unique = dealt_out(texts, messages, "message_id", task_rows=TASK_MESSAGES).distinct()
     per_message = (words(unique, keep=("message_id",))
                    .groupBy("message_id", "word").agg(F.count(F.lit(1)).alias("_n")))
     return per_message.groupBy("word").agg(F.count(F.lit(1)).alias("messages"),

@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from playtally.operators import common, games, outcome_model, sequence
+from playtally.operators import common, games, outcome_model, sequence, words
 
-from .helpers import game_log
+from .helpers import game_log, message_log
 
 REPORTS = {
     "action_sequence": sequence.action_sequence,
@@ -25,3 +25,9 @@ def test_tasks_grow_with_the_game_log(spark, monkeypatch, capsys, name):
                            for i in range(12)])
     REPORTS[name](log).explain()
     assert set(re.findall(r"hashpartitioning\(game_id#\w+, (\d+)\)", capsys.readouterr().out)) == {"13"}
+
+
+def test_tasks_grow_with_the_message_log(spark, monkeypatch, capsys):
+    monkeypatch.setattr(words, "TASK_MESSAGES", 1)
+    words.word_message_frequency(message_log(spark, [(i, "u", "public", "all", None, "a b") for i in range(12)])).explain()
+    assert re.search(r"hashpartitioning\(message_id#\w+, 13\)", capsys.readouterr().out)
