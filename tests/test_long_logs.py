@@ -15,6 +15,7 @@ REPORTS = {
     "special_move_usage": games.special_move_usage,
     "game_summaries": games.game_summaries,
     "opening_features": outcome_model.opening_features,
+    "running_score": sequence.running_score,
 }
 
 
