@@ -30,6 +30,18 @@ def counted_replies(messages: DataFrame) -> DataFrame:
             .groupBy(F.col("user_id").alias("sender"), "receiver").agg(F.count(F.lit(1)).alias("replies")))
 
 
+def passed_on(state: DataFrame, passing: DataFrame) -> DataFrame:
+    """``user_id, moving, total`` after everyone has passed on what has just arrived.
+
+    The links stay distributed. Their files are so small that Spark would otherwise gather
+    them on the driver and broadcast them, once for each step."""
+    return (state.join(passing.hint("merge"), F.col("user_id") == F.col("sender"))
+            .groupBy(F.col("receiver").alias("user_id"))
+            .agg(F.sum(F.col("moving") * F.col("share")).alias("moving"),
+                 F.sum(F.col("total") * F.col("keep")).alias("_kept"))
+            .select("user_id", "moving", (F.col("_kept") + F.col("moving")).alias("total")))
+
+
 def user_influence(messages: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``user_id, replies_received, influence`` of all users who made or received a counted reply.
 
@@ -49,11 +61,7 @@ def user_influence(messages: DataFrame, damping: float = 0.85, tolerance: float
     state = users.select("user_id", F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"))
     while True:
         for _ in range(STEPS):
-            state = (state.join(passing, F.col("user_id") == F.col("sender"))
-                     .groupBy(F.col("receiver").alias("user_id"))
-                     .agg(F.sum(F.col("moving") * F.col("share")).alias("moving"),
-                          F.sum(F.col("total") * F.col("keep")).alias("_kept"))
-                     .select("user_id", "moving", (F.col("_kept") + F.col("moving")).alias("total")))
+            state = passed_on(state, passing)
         state = stored(state, "influence")
         moving, total = state.agg(F.sum("moving"), F.sum("total")).first()
         if not total or moving * damping / (1 - damping) <= tolerance * total:

@@ -86,3 +86,16 @@ def test_invoices_credit_the_discount_and_never_charge_twice(spark, tmp_path):
     whole = billing.sender_invoices(message_log(spark, rows), period_size=20)
     assert {r.period: str(r.amount) for r in whole.where("user_id = 'a'").collect()} == {
         0: "1.20", 1: "1.20", 2: "1.20", 3: "1.20", 4: "1.20", 5: "0.84"}
+
+
+def test_links_stay_distributed_while_influence_is_passed_on(spark, capsys):
+    from playtally.operators import influence
+
+    state = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.0, 1.0)], "user_id string, moving double, total double")
+    links = spark.createDataFrame([("a", "b", 0.5, 0.0), ("a", "a", 0.0, 1.0), ("b", "b", 0.0, 1.0)],
+                                  "sender string, receiver string, share double, keep double")
+    after = influence.passed_on(state, links.coalesce(1))
+    assert sorted(map(tuple, after.collect())) == [("a", 0.0, 1.0), ("b", 0.5, 1.5)]
+    influence.passed_on(spark.range(2).selectExpr("string(id) user_id", "1D moving", "1D total"),
+                        spark.range(2).selectExpr("string(id) sender", "'0' receiver", "1D share", "0D keep")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
