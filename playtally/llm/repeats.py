@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a document
 with a smaller id. All such strings of all documents are compared, in suffix order:
 
-1. Every string belongs to the place with the smallest hash of 16 bytes inside it.
+1. Every string belongs to the place with the smallest hash of 24 bytes inside it.
    Equal strings have equal places, so a hash that only one document has rules out all
    strings around it. Only the hashes travel.
 2. The stretches of text around shared hashes travel to the bucket of their hash. Equal
@@ -33,9 +33,12 @@ from pyspark.sql import functions as F
 from ..session import ship_package, stored
 from .rolling import gram_hashes
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 24
 #: Bytes of text whose strings are sorted together, in a task's first pass and on average in a bucket.
 BLOCK = 4 << 20
+#: Blocks of text whose hashes, or whose stretches, leave a task together. Each such group sends
+#: a row to every bucket, so larger groups keep the number of rows down on large corpora.
+HASHED, SENT = 8, 4
 LOW32 = np.uint64(0xFFFFFFFF)
 #: What travels with a stretch of text to its bucket; each is packed on its own, as it compresses best.
 STRETCH = {"owners": np.int64, "keys": np.uint32, "sizes": np.uint32, "counts": np.uint32}
@@ -72,12 +75,24 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         ranks, width = (ranks[:-step] << np.uint64(32)) | ranks[step:], width + step
 
 
+def recurring(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Those of ``starts`` whose ``length`` bytes may start at another of them too. Hashes rule
+    out most that occur once; none that recurs is left out."""
+    bits = len(starts).bit_length() + 1
+    slot = gram_hashes(data, length)[starts] >> np.uint64(64 - bits)
+    number, last = np.arange(len(starts)), np.empty(1 << bits, np.int64)
+    last[slot] = number
+    several = np.zeros(1 << bits, bool)
+    several[slot[last[slot] != number]] = True
+    return starts[several[slot]]
+
+
 def previous_factors(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """Longest previous factors of the pieces of text laid end to end in ``data``: how many
     bytes from each place on, ``length`` at most, also start in a piece of a smaller owner.
     Factors of less than ``length`` bytes are of no use here and count as none.
 
-    Suffixes that share less than ``length`` bytes with both neighbours in suffix order
+    Only text whose hashes recur is sorted. Suffixes that share less than ``length`` bytes with both neighbours in suffix order
     are left out before smaller positions are sought. Among the others, a smaller
     position before or after a suffix shows in the running minima from both ends of
     the run that shares ``length`` bytes."""
@@ -85,10 +100,14 @@ def previous_factors(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, le
     inside = np.ones(len(data), bool)
     for back in range(1, length):
         inside[ends - back] = False
-    starts = np.flatnonzero(inside)
     factors = np.zeros(len(data), np.int32)
+    starts = recurring(data, np.flatnonzero(inside), length) if inside.any() else np.empty(0, np.int64)
     if len(starts):
-        rank = suffix_ranks(data, length)[starts]
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[starts] += 1
+        edges[starts + length] -= 1
+        wanted = np.cumsum(edges[:-1], dtype=np.int32) > 0
+        rank = suffix_ranks(data[wanted], length)[(np.cumsum(wanted) - 1)[starts]]
         order = np.argsort(rank, kind="stable")
         rank = rank[order]
         shared = np.concatenate(([False], rank[1:] == rank[:-1], [False]))
@@ -109,10 +128,10 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows in groups of about ``BLOCK`` bytes of text."""
+def _blocks(batches: Iterator[pd.DataFrame], blocks: int) -> Iterator[pd.DataFrame]:
+    """Rows in groups of about ``blocks`` times ``BLOCK`` bytes of text."""
     for batch in batches:
-        filled = batch["text"].str.len().cumsum() // BLOCK
+        filled = batch["text"].str.len().cumsum() // (blocks * BLOCK)
         for _, block in batch.groupby(filled.astype("int64"), sort=False):
             yield block
 
@@ -129,7 +148,7 @@ def _shared_keys(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     alone, several, settled = 0, 1, 2
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, HASHED):
             found = [np.unique(_keys(string_runs(np.frombuffer(text.encode(), np.uint8), length)[2], buckets))
                      for text in block["text"]]
             owner, key = np.repeat(block["doc_id"].to_numpy(), [len(k) for k in found]), np.concatenate(found)
@@ -201,7 +220,7 @@ def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFra
     ``candidates`` has ``doc_id, text`` and the array ``keys`` of shared runs."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, SENT):
             rows = []
             for doc_id, text, wanted in zip(block["doc_id"], block["text"], block["keys"]):
                 data = text.encode()

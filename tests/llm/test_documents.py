@@ -82,6 +82,23 @@ def test_previous_factors_match_a_search_for_every_string():
         assert got.tolist() == expected
 
 
+def test_common_short_phrases_bring_no_text_together(spark):
+    rng = random.Random(3)
+    phrases = ["".join(rng.choices("abcdefgh", k=20)) for _ in range(8)]
+    texts = ["".join(p + "".join(rng.choices("ijklmnop", k=60)) for p in phrases) for _ in range(6)]
+    repeats.ship_package(spark)
+    assert repeats._shared_keys(documents(spark, texts), 50, 1).count() == 0
+    assert repeats._shared_keys(documents(spark, [*texts, texts[0]]), 50, 1).count() > 0
+
+
+def test_recurring_starts_lose_no_repeated_string():
+    data = np.random.default_rng(4).integers(97, 100, 3000).astype(np.uint8)
+    starts = np.arange(0, len(data) - 11)
+    strings = [data[at:at + 12].tobytes() for at in starts]
+    repeated = {at for at, text in enumerate(strings) if strings.count(text) > 1}
+    assert repeated and repeated <= set(repeats.recurring(data, starts, 12).tolist())
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng = random.Random(8)
     texts = [_prose(rng, rng.randint(0, 80)) for _ in range(80)]
