@@ -26,14 +26,14 @@ TASK_ROWS = 1 << 19
 def dealt_out(rows: DataFrame, log: DataFrame, *keys: str, task_rows: int | None = None) -> DataFrame:
     """``rows``, selected from ``log``, hash-partitioned by ``keys``.
 
-    A long log goes to more tasks than the session's number of shuffle partitions, so that
-    the memory of a task does not grow with the log. Counting a Parquet table's rows
-    reads no column."""
+    The number of tasks follows the length of the log, so that the memory of a task does
+    not grow with it. It is always stated: partitions whose number is left to the session
+    are merged by adaptive execution until few tasks hold the whole log. Counting a
+    Parquet table's rows reads no column."""
     spark = log.sparkSession
     tasks = 1 + log.count() // (task_rows or TASK_ROWS)
-    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartition(tasks, *keys)
-    return rows.repartition(*keys)
+    fewest = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, fewest), *keys)
 
 
 def distinct_by(df: DataFrame, key: str, columns: list[str],
