@@ -28,7 +28,7 @@ def test_tasks_grow_with_the_game_log(spark, monkeypatch, capsys, name):
     assert set(re.findall(r"hashpartitioning\(game_id#\w+, (\d+)\)", capsys.readouterr().out)) == {"13"}
 
 
-@pytest.mark.parametrize("name", ["game_summaries", "opening_features"])
+@pytest.mark.parametrize("name", ["game_summaries", "opening_features", "running_score"])
 def test_sessions_with_many_partitions_do_not_merge_a_game_log(spark, monkeypatch, capsys, name):
     monkeypatch.setattr(common, "TASK_ROWS", 1)
     log = game_log(spark, [json.dumps({"game": i, "user": "u", "action": {"actionType": "Move", "actionNumber": 1}})
