@@ -38,7 +38,7 @@ LENGTH, GRAM = 50, 24
 BLOCK = 4 << 20
 #: Blocks of text whose hashes, or whose stretches, leave a task together. Each such group sends
 #: a row to every bucket, so larger groups keep the number of rows down on large corpora.
-HASHED, SENT = 8, 4
+SENT = 4
 LOW32 = np.uint64(0xFFFFFFFF)
 #: What travels with a stretch of text to its bucket; each is packed on its own, as it compresses best.
 STRETCH = {"owners": np.int64, "keys": np.uint32, "sizes": np.uint32, "counts": np.uint32}
@@ -128,10 +128,10 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _blocks(batches: Iterator[pd.DataFrame], blocks: int) -> Iterator[pd.DataFrame]:
-    """Rows in groups of about ``blocks`` times ``BLOCK`` bytes of text."""
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in groups of about ``SENT`` times ``BLOCK`` bytes of text."""
     for batch in batches:
-        filled = batch["text"].str.len().cumsum() // (blocks * BLOCK)
+        filled = batch["text"].str.len().cumsum() // (SENT * BLOCK)
         for _, block in batch.groupby(filled.astype("int64"), sort=False):
             yield block
 
@@ -148,7 +148,7 @@ def _shared_keys(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     alone, several, settled = 0, 1, 2
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches, HASHED):
+        for block in _blocks(batches):
             found = [np.unique(_keys(string_runs(np.frombuffer(text.encode(), np.uint8), length)[2], buckets))
                      for text in block["text"]]
             owner, key = np.repeat(block["doc_id"].to_numpy(), [len(k) for k in found]), np.concatenate(found)
@@ -220,7 +220,7 @@ def _repeated_spans(candidates: DataFrame, length: int, buckets: int) -> DataFra
     ``candidates`` has ``doc_id, text`` and the array ``keys`` of shared runs."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches, SENT):
+        for block in _blocks(batches):
             rows = []
             for doc_id, text, wanted in zip(block["doc_id"], block["text"], block["keys"]):
                 data = text.encode()
